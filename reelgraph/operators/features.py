@@ -51,19 +51,49 @@ def shot_names(triples: DataFrame, by: Sequence[str] = (), vocab: Vocabulary = D
     )
 
 
-def _pivot(long: DataFrame, keys: Sequence[str], names: list[str], value) -> DataFrame:
-    wide = long.groupBy(*keys).pivot("name", names).agg(value)
-    return wide.na.fill(0, subset=names) if names else wide
+def _widen(long: DataFrame, keys: Sequence[str], names: list[str], value: str | None, default=0) -> DataFrame:
+    """Pivot (keys, name, value) to one column per name.
+
+    Each key's entries are gathered into a map (bounded by the names of one
+    key, not by the data) and each column is one lookup in it. Spark's own
+    pivot builds one aggregate per name, which for hundreds of names outgrows
+    code generation and slows down badly; a map per key does not.
+    """
+    val = F.lit(1) if value is None else F.col(value)
+    # collect_list skips the NULL of an unnamed entry, so a key whose list was
+    # empty keeps its row with an empty map.
+    entry = F.when(F.col("name").isNotNull(), F.struct("name", val.alias("v")))
+    per_key = long.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("__m"))
+    return per_key.select(
+        *keys, *[F.coalesce(F.element_at(F.col("__m"), F.lit(n)), F.lit(default)).alias(n) for n in names]
+    )
+
+
+def _by_key(pairs: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition the distinct pairs on their keys before gathering per-key sets.
+
+    The sets are small, so adaptive execution would pack the aggregate into a
+    few partitions, and the wide rows built from them would run on a few cores.
+    An explicit partition count is kept by adaptive execution. The pairs are
+    distinct already, so a hot key brings at most one row per name.
+    """
+    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(n, *keys)
 
 
 def one_hot_matrix(triples: DataFrame, names: Sequence[str] | None = None, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """VideoShotID and one 0/1 column per object name, one row per shot with a perceived object.
 
     Without ``names`` the columns are the sorted names found in the data.
+    Each shot's names are gathered once (a set bounded by the shot's own
+    objects) and every column is a membership test on it. The matrix is
+    dense: its size is shots x names, so for large vocabularies the long form
+    of ``shot_names`` is the one to keep.
     """
     pairs = shot_names(triples, (), vocab).select(F.col("shot").alias(SHOT_COLUMN), F.col("object_name").alias("name"))
     cols = check_columns(names) if names is not None else discover_names(pairs, "name")
-    return _pivot(pairs, [SHOT_COLUMN], cols, F.max(F.lit(1)))
+    per_shot = _by_key(pairs, SHOT_COLUMN).groupBy(SHOT_COLUMN).agg(F.collect_set("name").alias("__names"))
+    return per_shot.select(SHOT_COLUMN, *[F.array_contains("__names", n).cast("int").alias(n) for n in cols])
 
 
 def event_one_hot_matrices(tagged: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
@@ -81,14 +111,15 @@ def event_one_hot_matrices(tagged: DataFrame, vocab: Vocabulary = DEFAULT) -> Da
     for r in per_event:
         events_of.setdefault(r["name"], []).append(r["event"])
     cols = check_columns(sorted(events_of))
-    wide = pairs.groupBy("event", SHOT_COLUMN).pivot("name", cols).agg(F.max(F.lit(1)))
-    # Pivot columns follow the key columns in the order of ``cols``; take them by position.
-    return wide.select(
+    per_shot = (
+        _by_key(pairs, "event", SHOT_COLUMN).groupBy("event", SHOT_COLUMN).agg(F.collect_set("name").alias("__names"))
+    )
+    return per_shot.select(
         "event",
         SHOT_COLUMN,
         *[
-            F.when(F.col("event").isin(sorted(events_of[n])), F.coalesce(wide[2 + i], F.lit(0))).alias(n)
-            for i, n in enumerate(cols)
+            F.when(F.col("event").isin(sorted(events_of[n])), F.array_contains("__names", n).cast("int")).alias(n)
+            for n in cols
         ],
     )
 
@@ -111,4 +142,4 @@ def count_matrix(histograms: DataFrame, names: Sequence[str], shot: str = "shot"
     """
     cols = check_columns(names)
     long = histogram_long(histograms, shot, counts).withColumnRenamed("shot", SHOT_COLUMN)
-    return _pivot(long, [SHOT_COLUMN], cols, F.max("count"))
+    return _widen(long, [SHOT_COLUMN], cols, "count")

@@ -32,9 +32,9 @@ class Vocabulary:
     # video id: the first digit run of the subject.
     video_id_pattern: str = r"([0-9]+)"
     # local name: from the first ASCII capital to the last '>'.
-    local_pattern: str = r"([A-Z][\s\S]*)>"
+    local_pattern: str = r"(?s)([A-Z].*)>"
     # instance: what lies between the first '_' and the last '>'.
-    instance_pattern: str = r"_([\s\S]*)>"
+    instance_pattern: str = r"(?s)_(.*)>"
     # object name: the first word run ending in a lower-case letter.
     object_name_pattern: str = r"(\w+[a-z]+)"
     # bag name: the same, but only after an underscore.
