@@ -106,10 +106,10 @@ def event_one_hot_matrices(tagged: DataFrame, vocab: Vocabulary = DEFAULT) -> Da
     pairs = shot_names(tagged, ("event",), vocab).select(
         "event", F.col("shot").alias(SHOT_COLUMN), F.col("object_name").alias("name")
     )
-    per_event = pairs.select("event", "name").distinct().limit(MAX_COLUMNS * 1000 + 1).collect()
-    events_of: dict[str, list[str]] = {}
-    for r in per_event:
-        events_of.setdefault(r["name"], []).append(r["event"])
+    # One row per name with its events (a set bounded by the catalogue), read
+    # with the same bounded collect as the column names themselves.
+    per_name = pairs.groupBy("name").agg(F.sort_array(F.collect_set("event")).alias("events"))
+    events_of = {r["name"]: r["events"] for r in per_name.limit(MAX_COLUMNS + 1).collect()}
     cols = check_columns(sorted(events_of))
     per_shot = (
         _by_key(pairs, "event", SHOT_COLUMN).groupBy("event", SHOT_COLUMN).agg(F.collect_set("name").alias("__names"))
@@ -118,7 +118,7 @@ def event_one_hot_matrices(tagged: DataFrame, vocab: Vocabulary = DEFAULT) -> Da
         "event",
         SHOT_COLUMN,
         *[
-            F.when(F.col("event").isin(sorted(events_of[n])), F.array_contains("__names", n).cast("int")).alias(n)
+            F.when(F.col("event").isin(events_of[n]), F.array_contains("__names", n).cast("int")).alias(n)
             for n in cols
         ],
     )
