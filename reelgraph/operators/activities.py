@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
-from reelgraph.operators.filters import activity_triples, is_perceived, object_triples, perceived_weight
+from reelgraph.operators.filters import is_object_predicate, is_perceived, perceived_weight
 from reelgraph.operators.profile import expand_counts
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
@@ -73,28 +73,47 @@ def activity_count_by_event(triples: DataFrame, vocab: Vocabulary = DEFAULT) ->
     )
 
 
+def _selects(own: str, other: str) -> Column:
+    """Rows of one side of a shared count table: its own count is positive.
+
+    The other count (never negative) is named too. Filters only on aggregate
+    results stay above the aggregation, and with both counts referenced on
+    both sides, column pruning leaves the aggregation identical, so Spark
+    computes it once and reuses its shuffle for the second side.
+    """
+    return (F.col(own) > 0) & (F.col(other) >= 0)
+
+
 def activity_object_bags(tagged: DataFrame, by: Sequence[str] = ("event",), vocab: Vocabulary = DEFAULT) -> DataFrame:
     """(*by, activity, objects): bag names of the perceived objects of each activity's shots.
 
     Activity and perceived rows are joined on the local shot name within each
     group; ``objects`` holds one entry per matched pair, ascending.
+
+    Both sides come from one aggregation of the input: each (shot, bag name,
+    activity) is counted once as a perceived mention and once as an activity
+    row. The sides select by those counts, so their plans agree up to the
+    shuffle and Spark reads the input once and reuses the exchange.
     """
-    shot = terms.local_name("s", vocab)
-    seen = (
-        tagged.filter(is_perceived(vocab))
-        .select(*by, shot.alias("shot"), terms.bag_name(terms.local_name("o", vocab), vocab).alias("value"),
-                perceived_weight(vocab).alias("w"))
-        .filter(F.col("shot").isNotNull() & F.col("value").isNotNull())
-        .groupBy(*by, "shot", "value")
-        .agg(F.sum("w").alias("n"))
-    )
-    acts = (
-        activity_triples(tagged, vocab)
-        .select(*by, shot.alias("shot"), terms.activity_name("o", vocab).alias("activity"))
-        .filter(F.col("shot").isNotNull() & F.col("activity").isNotNull())
-        .groupBy(*by, "shot", "activity")
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
+    perceived = is_perceived(vocab)
+    acting = F.col("p").contains(vocab.activity)
+    named = (
+        tagged.filter(perceived | acting)
+        .select(
+            *by,
+            terms.local_name("s", vocab).alias("shot"),
+            F.when(perceived, terms.bag_name(terms.local_name("o", vocab), vocab)).alias("value"),
+            F.when(acting, terms.activity_name("o", vocab)).alias("activity"),
+            perceived_weight(vocab).alias("w"),
+        )
+        .filter(F.col("shot").isNotNull())
+    )
+    counted = named.groupBy(*by, "shot", "value", "activity").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("w")).otherwise(F.lit(0))).alias("n"),
+        F.count_if(F.col("activity").isNotNull()).alias("m"),
+    )
+    seen = counted.filter(_selects("n", "m")).groupBy(*by, "shot", "value").agg(F.sum("n").alias("n"))
+    acts = counted.filter(_selects("m", "n")).groupBy(*by, "shot", "activity").agg(F.sum("m").alias("m"))
     pair_counts = (
         acts.join(seen, [*by, "shot"])
         .groupBy(*by, "activity", "value")
@@ -116,13 +135,23 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
     number of activity rows whose decoded name equals the term's, whatever
     the spelling. Terms without any pair have no row.
     """
-    objs = (
-        object_triples(tagged, vocab)
-        .groupBy(*by, "s", terms.object_name_of("o", vocab).alias("name"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    act_rows = activity_triples(tagged, vocab)
-    acts = act_rows.groupBy(*by, "s", F.col("o").alias("activity_term")).agg(F.count(F.lit(1)).alias("m"))
+    # One aggregation feeds every side (see activity_object_bags): rows are
+    # counted per (subject, object name, activity term) as object rows and as
+    # activity rows, and each side selects by its count.
+    is_obj = is_object_predicate(vocab)
+    acting = F.col("p").contains(vocab.activity)
+    counted = (
+        tagged.filter(is_obj | acting)
+        .groupBy(
+            *by,
+            "s",
+            F.when(is_obj, terms.object_name_of("o", vocab)).alias("name"),
+            F.when(acting, F.col("o")).alias("activity_term"),
+        )
+        .agg(F.count_if(is_obj).alias("n"), F.count_if(acting).alias("m"))
+    )
+    objs = counted.filter(_selects("n", "m")).groupBy(*by, "s", "name").agg(F.sum("n").alias("n"))
+    acts = counted.filter(_selects("m", "n")).groupBy(*by, "s", "activity_term").agg(F.sum("m").alias("m"))
     per_name = (
         acts.join(objs, [*by, "s"])
         .groupBy(*by, "activity_term", "name")
@@ -140,10 +169,10 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
         F.transform("h", lambda x: F.struct(x["name"].alias("name"), x["count"].alias("count"))).alias("counts"),
     ).filter(F.col("activity").isNotNull())
     shots = (
-        act_rows.select(*by, terms.activity_name("o", vocab).alias("activity"))
+        acts.select(*by, terms.activity_name("activity_term", vocab).alias("activity"), "m")
         .filter(F.col("activity").isNotNull())
         .groupBy(*by, "activity")
-        .agg(F.count(F.lit(1)).alias("shot_count"))
+        .agg(F.sum("m").alias("shot_count"))
     )
     return hist.join(shots, [*by, "activity"]).select(
         *by, "activity_term", "activity", "shot_count", "object_total", "counts"

@@ -266,10 +266,13 @@ def export_event_owl(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = output_dir(spark, "event-owl", out_dir)
     rows = events.tag_events(filters.perceived_triples(_triples(spark, tables_dir)), tables.event_ranges(spark, tables_dir))
     by = ("event",)
+    # The three kinds share one scan: the tagged rows' names are kept once
+    # (a few short columns, far smaller than the store) and read three times.
+    named = materialize(owl.owl_terms(rows, by))
     frags = (
-        owl.class_assertions(rows, by).select("event", F.lit("class").alias("kind"), "fragment")
-        .unionByName(owl.property_assertions(rows, by).select("event", F.lit("property").alias("kind"), "fragment"))
-        .unionByName(owl.declarations(rows, by).select("event", F.lit("declaration").alias("kind"), "fragment"))
+        owl.class_fragments(named, by).select("event", F.lit("class").alias("kind"), "fragment")
+        .unionByName(owl.property_fragments(named, by).select("event", F.lit("property").alias("kind"), "fragment"))
+        .unionByName(owl.declaration_fragments(named, by).select("event", F.lit("declaration").alias("kind"), "fragment"))
     )
     kept = materialize(frags)
     sinks.write_text(kept, out, partition_by=["event", "kind"])
