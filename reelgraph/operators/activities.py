@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
 from reelgraph.operators.filters import is_object_predicate, is_perceived, perceived_weight
 from reelgraph.operators.profile import expand_counts
+from reelgraph.operators.shared import side
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
 
@@ -73,17 +74,6 @@ def activity_count_by_event(triples: DataFrame, vocab: Vocabulary = DEFAULT) ->
     )
 
 
-def _selects(own: str, other: str) -> Column:
-    """Rows of one side of a shared count table: its own count is positive.
-
-    The other count (never negative) is named too. Filters only on aggregate
-    results stay above the aggregation, and with both counts referenced on
-    both sides, column pruning leaves the aggregation identical, so Spark
-    computes it once and reuses its shuffle for the second side.
-    """
-    return (F.col(own) > 0) & (F.col(other) >= 0)
-
-
 def activity_object_bags(tagged: DataFrame, by: Sequence[str] = ("event",), vocab: Vocabulary = DEFAULT) -> DataFrame:
     """(*by, activity, objects): bag names of the perceived objects of each activity's shots.
 
@@ -112,8 +102,8 @@ def activity_object_bags(tagged: DataFrame, by: Sequence[str] = ("event",), voca
         F.sum(F.when(F.col("value").isNotNull(), F.col("w")).otherwise(F.lit(0))).alias("n"),
         F.count_if(F.col("activity").isNotNull()).alias("m"),
     )
-    seen = counted.filter(_selects("n", "m")).groupBy(*by, "shot", "value").agg(F.sum("n").alias("n"))
-    acts = counted.filter(_selects("m", "n")).groupBy(*by, "shot", "activity").agg(F.sum("m").alias("m"))
+    seen = counted.filter(side("n", "m")).groupBy(*by, "shot", "value").agg(F.sum("n").alias("n"))
+    acts = counted.filter(side("m", "n")).groupBy(*by, "shot", "activity").agg(F.sum("m").alias("m"))
     pair_counts = (
         acts.join(seen, [*by, "shot"])
         .groupBy(*by, "activity", "value")
@@ -150,8 +140,8 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
         )
         .agg(F.count_if(is_obj).alias("n"), F.count_if(acting).alias("m"))
     )
-    objs = counted.filter(_selects("n", "m")).groupBy(*by, "s", "name").agg(F.sum("n").alias("n"))
-    acts = counted.filter(_selects("m", "n")).groupBy(*by, "s", "activity_term").agg(F.sum("m").alias("m"))
+    objs = counted.filter(side("n", "m")).groupBy(*by, "s", "name").agg(F.sum("n").alias("n"))
+    acts = counted.filter(side("m", "n")).groupBy(*by, "s", "activity_term").agg(F.sum("m").alias("m"))
     per_name = (
         acts.join(objs, [*by, "s"])
         .groupBy(*by, "activity_term", "name")

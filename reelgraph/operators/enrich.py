@@ -10,20 +10,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
 from reelgraph.operators.filters import (
+    is_object_predicate,
     is_perceived,
     label_triples,
     object_triples,
     perceived_weight,
     type_triples,
 )
+from reelgraph.operators.shared import side
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
 
+def _entity_counts(rows: DataFrame, refs: tuple[Column, Column, Column], lookups: Column) -> DataFrame:
+    """(entity, other, n, k) from one pass over rows that hold both references and lookups.
+
+    ``refs`` is (condition, other column, weight): a reference row counts its
+    weight under (o, other). A lookup row counts one under (s, o). A row that
+    is both gives both entries.
+    """
+    ref_cond, ref_other, ref_weight = refs
+    entries = F.array(
+        F.when(ref_cond, F.struct(F.col("o").alias("entity"), ref_other.cast("string").alias("other"),
+                                  ref_weight.cast("long").alias("n"), F.lit(0).cast("long").alias("k"))),
+        F.when(lookups, F.struct(F.col("s").alias("entity"), F.col("o").alias("other"),
+                                 F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("k"))),
+    )
+    return (
+        rows.filter(ref_cond | lookups)
+        .select(F.explode(entries).alias("e"))
+        .filter(F.col("e").isNotNull())
+        .groupBy(F.col("e.entity").alias("entity"), F.col("e.other").alias("other"))
+        .agg(F.sum("e.n").alias("n"), F.sum("e.k").alias("k"))
+    )
+
+
 def label_counts(
     objects_from: DataFrame,
     labels_from: DataFrame,
@@ -38,14 +63,24 @@ def label_counts(
     object adds that count to its label. Unlabelled objects drop out, an
     object with two labels counts under both, a repeated label row twice.
     """
-    refs = object_triples(objects_from, vocab).groupBy(*by, F.col("o").alias("entity")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    labels = (
-        label_triples(labels_from, vocab)
-        .groupBy(F.col("s").alias("entity"), F.col("o").alias("label"))
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
+    if objects_from is labels_from and not by:
+        # One input for both sides: count it once (see reelgraph.operators.shared).
+        counted = _entity_counts(
+            objects_from,
+            (is_object_predicate(vocab), F.lit(None), F.lit(1)),
+            F.col("p").contains(vocab.rdfs_label),
+        )
+        refs = counted.filter(side("n", "k")).groupBy("entity").agg(F.sum("n").alias("n"))
+        labels = counted.filter(side("k", "n")).select("entity", F.col("other").alias("label"), "k")
+    else:
+        refs = object_triples(objects_from, vocab).groupBy(*by, F.col("o").alias("entity")).agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        labels = (
+            label_triples(labels_from, vocab)
+            .groupBy(F.col("s").alias("entity"), F.col("o").alias("label"))
+            .agg(F.count(F.lit(1)).alias("k"))
+        )
     out = refs.join(labels, "entity").groupBy(*by, "label").agg(F.sum(F.col("n") * F.col("k")).alias("count"))
     if ordered:
         out = out.orderBy(*by, F.col("count").desc(), F.col("label"))
@@ -58,16 +93,26 @@ def shot_class_counts(perceived_from: DataFrame, types_from: DataFrame, vocab: V
     Same-named classes from two namespaces stay two entries; entries are
     sorted by name, then count.
     """
-    refs = (
-        perceived_from.filter(is_perceived(vocab))
-        .groupBy(F.col("o").alias("entity"), "s")
-        .agg(F.sum(perceived_weight(vocab)).alias("n"))
-    )
-    classes = (
-        type_triples(types_from, vocab)
-        .groupBy(F.col("s").alias("entity"), F.col("o").alias("class_term"))
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
+    if perceived_from is types_from:
+        # One input for both sides: count it once (see reelgraph.operators.shared).
+        counted = _entity_counts(
+            perceived_from,
+            (is_perceived(vocab), F.col("s"), perceived_weight(vocab)),
+            F.col("p").contains(vocab.rdf_type),
+        )
+        refs = counted.filter(side("n", "k")).select("entity", F.col("other").alias("s"), "n")
+        classes = counted.filter(side("k", "n")).select("entity", F.col("other").alias("class_term"), "k")
+    else:
+        refs = (
+            perceived_from.filter(is_perceived(vocab))
+            .groupBy(F.col("o").alias("entity"), "s")
+            .agg(F.sum(perceived_weight(vocab)).alias("n"))
+        )
+        classes = (
+            type_triples(types_from, vocab)
+            .groupBy(F.col("s").alias("entity"), F.col("o").alias("class_term"))
+            .agg(F.count(F.lit(1)).alias("k"))
+        )
     per_class = refs.join(classes, "entity").groupBy("s", "class_term").agg(
         F.sum(F.col("n") * F.col("k")).alias("count")
     )

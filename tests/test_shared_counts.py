@@ -8,13 +8,15 @@ with many repeated rows, an escaped activity spelled two ways, and subjects
 without a local name.
 """
 
+import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from reelgraph.functions import terms
-from reelgraph.operators import activities, filters
+from reelgraph.operators import activities, enrich, filters
 
 M = "<http://example.org/media#{}>"
 O = "<http://example.org/ontology/{}>"
@@ -102,3 +104,28 @@ def test_profile_equals_pairing(tagged):
     assert got == expect
     # Two spellings of one activity: separate rows sharing the combined shot count.
     assert got[M.format("Activity_swing")][1] == got[M.format("Activity_\\u0073wing")][1] == 3
+
+
+RDF_TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
+RDFS_LABEL = "<http://www.w3.org/2000/01/rdf-schema#label>"
+
+
+@pytest.fixture(scope="module")
+def store(spark, data_root):
+    odd = spark.read.parquet(os.path.join(data_root, "odd", "media_triples.parquet")).select("s", "p", "o")
+    # Made up for the test: rows that are references and lookups at once, and repeats.
+    both = [
+        # A predicate holding both 'hasVisual' and the full rdfs:label IRI.
+        (M.format("Video9_Shot1"), "<http://example.org/ontology/hasVisual" + RDFS_LABEL[1:], M.format("Video9_cup1")),
+        (M.format("Video9_cup1"), RDFS_LABEL, '"cup"'),
+        (M.format("Video9_cup1"), RDFS_LABEL, '"cup"'),
+        (M.format("Video9_Shot1"), O.format("hasAural") + RDF_TYPE, M.format("Video9_cup1")),
+        (M.format("Video9_cup1"), RDF_TYPE, O.format("Cup")),
+    ]
+    return odd.unionByName(spark.createDataFrame(both, "s string, p string, o string"))
+
+
+def test_one_input_paths_equal_two_input_paths(store):
+    other = store.select("*")
+    assert spark_rows(enrich.label_counts(store, store)) == spark_rows(enrich.label_counts(store, other))
+    assert spark_rows(enrich.shot_class_counts(store, store)) == spark_rows(enrich.shot_class_counts(store, other))
