@@ -197,13 +197,13 @@ def _activity_profile(src: str, by_event: bool) -> str:
     )
 
 
-def _activities_by_class() -> str:
+def _activities_by_class(source: str = FILE_TRIPLES) -> str:
     left = (
-        f"(SELECT DISTINCT {local('s')} AS video, o AS event_class FROM {FILE_TRIPLES} "
+        f"(SELECT DISTINCT {local('s')} AS video, o AS event_class FROM {source} "
         f"WHERE contains(s, 'Video') AND contains(p, 'type') AND contains(o, 'Event') AND {local('s')} IS NOT NULL)"
     )
     right = (
-        f"(SELECT DISTINCT split_part({local('s')}, '_', 1) AS video, {activity('o')} AS activity FROM {FILE_TRIPLES} "
+        f"(SELECT DISTINCT split_part({local('s')}, '_', 1) AS video, {activity('o')} AS activity FROM {source} "
         f"WHERE contains(s, 'Video') AND contains(p, 'hasActivity') AND contains(o, 'Activity') "
         f"AND {local('s')} IS NOT NULL AND {activity('o')} IS NOT NULL)"
     )
@@ -393,6 +393,11 @@ EVENT_ACTIVITY_COUNTS_FROM_FILES_SQL = (
     f"SELECT event_class, count(DISTINCT activity) AS activity_count FROM {_activities_by_class()} GROUP BY ALL"
 )
 LIST_EVENT_SUBJECTS_FROM_FILES_SQL = f"SELECT s FROM {FILE_TRIPLES} WHERE contains(o, '{EVENT_CLASS}')"
+EVENT_SUBJECTS_SQL = f"SELECT s FROM media_triples WHERE contains(o, '{EVENT_CLASS}')"
+ACTIVITIES_BY_EVENT_SQL = (
+    f"SELECT event_class, list_sort(list(DISTINCT activity)) AS activities FROM {_activities_by_class('media_triples')} "
+    "GROUP BY ALL"
+)
 ACTIVITY_COUNT_FROM_FILES_SQL = (
     f"SELECT count(DISTINCT {activity('o')}) AS activity_count FROM {FILE_TRIPLES} WHERE contains(p, 'hasActivity')"
 )

@@ -167,9 +167,15 @@ def shot_count_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects of every stored statement pointing at the Event class, duplicates kept."""
     return filters.event_subjects(_triples(spark, tables_dir))
 
 
+def activities_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event class: the ascending distinct activities of its videos, over the stored graph."""
+    return activities.activities_by_event(_triples(spark, tables_dir))
+
+
 
 # Lookups and activity profiles
 
