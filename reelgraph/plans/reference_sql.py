@@ -210,6 +210,18 @@ def _activities_by_class(source: str = FILE_TRIPLES) -> str:
     return f"(SELECT l.event_class, r.activity FROM {left} l JOIN {right} r ON l.video = r.video)"
 
 
+def _activity_object_bags(source: str) -> str:
+    return (
+        "SELECT a.event, a.activity, list_sort(flatten(list(list_resize([b.bag], b.n * a.m, b.bag)))) AS objects FROM "
+        f"(SELECT event, {local('s')} AS shot, {activity('o')} AS activity, count(*) AS m FROM {_tag(source)} "
+        f"WHERE contains(p, 'hasActivity') AND {local('s')} IS NOT NULL AND {activity('o')} IS NOT NULL GROUP BY ALL) a "
+        "JOIN (SELECT event, shot, bag, count(*) AS n FROM (SELECT event, "
+        f"{local('s')} AS shot, COALESCE(NULLIF(regexp_extract({local('o')}, '_(\\w+[a-z]+)', 1), ''), {local('o')}) AS bag "
+        f"FROM {_tag(_perceived(source))}) WHERE shot IS NOT NULL AND bag IS NOT NULL GROUP BY ALL) b "
+        "ON a.event = b.event AND a.shot = b.shot GROUP BY ALL"
+    )
+
+
 def _golf_perceived() -> str:
     golf = f"(SELECT * FROM {_tag(_perceived())} WHERE event = 'Golf')"
     return golf
@@ -404,15 +416,8 @@ ACTIVITY_COUNT_FROM_FILES_SQL = (
 EXPORT_ACTIVITY_TRIPLES_SQL = (
     f"SELECT '(' || s || ',' || p || ',' || o || ')' AS line FROM {FILE_TRIPLES} WHERE contains(p, 'hasActivity')"
 )
-EVENT_ACTIVITY_OBJECT_BAGS_FROM_FILES_SQL = (
-    "SELECT a.event, a.activity, list_sort(flatten(list(list_resize([b.bag], b.n * a.m, b.bag)))) AS objects FROM "
-    f"(SELECT event, {local('s')} AS shot, {activity('o')} AS activity, count(*) AS m FROM {_tag(FILE_TRIPLES)} "
-    f"WHERE contains(p, 'hasActivity') AND {local('s')} IS NOT NULL AND {activity('o')} IS NOT NULL GROUP BY ALL) a "
-    "JOIN (SELECT event, shot, bag, count(*) AS n FROM (SELECT event, "
-    f"{local('s')} AS shot, COALESCE(NULLIF(regexp_extract({local('o')}, '_(\\w+[a-z]+)', 1), ''), {local('o')}) AS bag "
-    f"FROM {_tag(_perceived(FILE_TRIPLES))}) WHERE shot IS NOT NULL AND bag IS NOT NULL GROUP BY ALL) b "
-    "ON a.event = b.event AND a.shot = b.shot GROUP BY ALL"
-)
+EVENT_ACTIVITY_OBJECT_BAGS_FROM_FILES_SQL = _activity_object_bags(FILE_TRIPLES)
+ACTIVITY_OBJECT_BAGS_SQL = _activity_object_bags('media_triples')
 DESCRIBE_EVENTS_FROM_FILES_SQL = _describe(FILE_TRIPLES)
 ACTIVITY_SHOT_REPORT_SQL = (
     f"SELECT {activity('o')} AS activity, count(*) AS shot_count FROM {FILE_TRIPLES} "

@@ -176,6 +176,11 @@ def activities_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activities.activities_by_event(_triples(spark, tables_dir))
 
 
+def activity_object_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event and activity: the bag names of every object perceived in the activity's shots."""
+    return activities.activity_object_bags(_tagged(spark, tables_dir), ("event",))
+
+
 
 # Lookups and activity profiles
 
