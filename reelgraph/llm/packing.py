@@ -29,22 +29,48 @@ FAN_IN = 8
 NEARLY_FULL = 0.005
 # Emptiest sequences that a node passes on; the others are final as they are.
 PASSED_ON = 512
-BATCH_BYTES = 32_000_000
+BATCH_BYTES = 16_000_000
+# Marks that often end a word.
+ENDINGS = ".,;:!?"
+
+
+class WordEncoder(Encoder):
+    """Ids of single words as bytes. Forms that differ only in case or in marks at their end share their work."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path, lambda found: np.array(found.ids, "<u4").tobytes())
+        before, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = before is not None and before.normalize_str("Ab") == "ab"
+        pieces = [piece for piece, _ in split.pre_tokenize_str("ab.,")] if split else []
+        self.splits_endings = pieces == ["ab", ".,"]
+
+    def parts(self, word: str) -> tuple[str, str]:
+        """The form of a word that is encoded, and the marks that follow it."""
+        if not word.isascii():
+            return word, ""
+        if self.ignores_case:
+            word = word.lower()
+        stem = word.rstrip(ENDINGS) if self.splits_endings else word
+        return (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, "")
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        parts = [self.parts(word) for word in words]
+        known = self.learn({part for both in parts for part in both})
+        return [known[stem] + known[ending] if ending else known[stem] for stem, ending in parts]
 
 
 @functools.cache
-def id_encoder(path: str) -> Encoder:
+def id_encoder(path: str) -> WordEncoder:
     """One encoder for each Python worker, kept from task to task."""
-    return Encoder(path, lambda found: np.array(found.ids, "<u4").tobytes())
+    return WordEncoder(path)
 
 
-def encoded(texts: pa.Array, encoder: Encoder, end_id: int) -> Iterator[bytes]:
+def encoded(texts: pa.Array, encoder: WordEncoder, end_id: int) -> Iterator[bytes]:
     """Each text's ids as little-endian 32-bit numbers, followed by end_id."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.to_pylist()
-    known = encoder.learn(set(distinct))
-    ids = pa.array([known[w] for w in distinct], pa.binary()).take(words.indices)
+    ids = pa.array(encoder.encode(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
     at = np.frombuffer(ids.buffers()[1], "<i4", len(ids) + 1) if len(ids) else np.zeros(1, "<i4")
     data = memoryview(ids.buffers()[2] or b"")
     ends = at[np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))].tolist()

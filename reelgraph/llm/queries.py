@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.llm import html_text, language, mixing, packing, quality, search, sharding, simhash, tokens
-from reelgraph.llm.common import read
+from reelgraph.llm.common import read, saved
 
 
 def tokenizer_file(name: str) -> str:
@@ -26,9 +26,12 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids.
+
+    Pieces are written before they are packed, so that a task needs one Python worker at a time.
+    """
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"))
 
 
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:

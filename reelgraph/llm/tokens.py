@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 600_000
 BATCH_CHARS = 8_000_000
 
 
