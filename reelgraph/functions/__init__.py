@@ -1,53 +1 @@
 """Column expressions: term naming rules, XML escaping and statistics."""
-
-from reelgraph.functions.stats import (
-    AXIOMS,
-    CLOSURE,
-    EXISTENTIAL,
-    PHI_ONE,
-    UNIVERSAL,
-    axiom_of,
-    existential_lower_bound,
-    normal_cdf,
-    z_score,
-)
-from reelgraph.functions.terms import (
-    activity_name,
-    bag_name,
-    class_name,
-    contains_any,
-    instance,
-    local_name,
-    object_name,
-    object_name_of,
-    property_name,
-    unescape,
-    video_id,
-    video_of,
-    xml_escape,
-)
-
-__all__ = [
-    "AXIOMS",
-    "CLOSURE",
-    "EXISTENTIAL",
-    "PHI_ONE",
-    "UNIVERSAL",
-    "activity_name",
-    "axiom_of",
-    "bag_name",
-    "class_name",
-    "contains_any",
-    "existential_lower_bound",
-    "instance",
-    "local_name",
-    "normal_cdf",
-    "object_name",
-    "object_name_of",
-    "property_name",
-    "unescape",
-    "video_id",
-    "video_of",
-    "xml_escape",
-    "z_score",
-]

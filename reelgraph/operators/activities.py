@@ -8,9 +8,10 @@ counts rather than materialised pairs.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
@@ -123,7 +124,8 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
     of the same raw subject. object_total is the number of pairs, counts the
     pairs per object name (largest first, then by name), and shot_count the
     number of activity rows whose decoded name equals the term's, whatever
-    the spelling. Terms without any pair have no row.
+    the spelling. Terms without any pair have no row. A paired term whose name
+    can't be decoded has a NULL activity and a shot_count of 0.
     """
     # One aggregation feeds every side (see activity_object_bags): rows are
     # counted per (subject, object name, activity term) as object rows and as
@@ -132,6 +134,8 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
     acting = F.col("p").contains(vocab.activity)
     counted = (
         tagged.filter(is_obj | acting)
+        # The joins below need these keys; testing them here keeps all sides alike.
+        .filter(functools.reduce(Column.__and__, [F.col(c).isNotNull() for c in (*by, "s")]))
         .groupBy(
             *by,
             "s",
@@ -142,6 +146,8 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
     )
     objs = counted.filter(side("n", "m")).groupBy(*by, "s", "name").agg(F.sum("n").alias("n"))
     acts = counted.filter(side("m", "n")).groupBy(*by, "s", "activity_term").agg(F.sum("m").alias("m"))
+    # As an aggregate, the name can be tested without a filter moving below the shared count.
+    name = F.max(terms.activity_name("activity_term", vocab)).alias("activity")
     per_name = (
         acts.join(objs, [*by, "s"])
         .groupBy(*by, "activity_term", "name")
@@ -157,13 +163,10 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
         terms.activity_name("activity_term", vocab).alias("activity"),
         "object_total",
         F.transform("h", lambda x: F.struct(x["name"].alias("name"), x["count"].alias("count"))).alias("counts"),
-    ).filter(F.col("activity").isNotNull())
-    shots = (
-        acts.select(*by, terms.activity_name("activity_term", vocab).alias("activity"), "m")
-        .filter(F.col("activity").isNotNull())
-        .groupBy(*by, "activity")
-        .agg(F.sum("m").alias("shot_count"))
     )
-    return hist.join(shots, [*by, "activity"]).select(
-        *by, "activity_term", "activity", "shot_count", "object_total", "counts"
+    per_term = acts.groupBy(*by, "activity_term").agg(F.sum("m").alias("m"), name)
+    shots = per_term.groupBy(*by, "activity").agg(F.sum("m").alias("shot_count"))
+    shot_count = F.coalesce("shot_count", F.lit(0).cast("long")).alias("shot_count")
+    return hist.join(shots, [*by, "activity"], "left").select(
+        *by, "activity_term", "activity", shot_count, "object_total", "counts"
     )

@@ -1,30 +1,28 @@
 """Shot event classifier: predict a shot's event class from the objects it shows and hears.
 
 Labels come from the graph itself: a shot inherits the event class of its
-video (a 'VideoN type XEvent' statement). Features are the shot's perceived
-mention counts per object name, indexed over the object vocabulary and
-assembled into vectors with Spark's own functions. A multinomial naive Bayes
-model trains in one distributed aggregation pass, which suits count features
-and scales with the number of shots. Shots are split into training and
-held-out sets by a hash of their name, so the split is stable across runs and
-independent of partitioning; every labelled shot lands in one of the two.
+video (a 'VideoN type XEvent' statement). Features are the shot's object names,
+hashed into sparse vectors, so that no list of names is needed. A multinomial
+naive Bayes model trains in one distributed aggregation pass. Whole videos are
+held out, by a hash of their name: many objects occur in one video only, and
+shots of a video on both sides would give its class away.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
-from reelgraph.operators.features import SHOT_COLUMN, discover_names
-from reelgraph.operators.filters import is_perceived, perceived_weight
+from reelgraph.operators.features import SHOT_COLUMN, shot_names
 from reelgraph.session import shared_dir
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
-HELD_OUT_BUCKETS = 5  # one bucket in five is held out
+HELD_OUT_BUCKETS = 5  # one bucket of videos in five is held out
+SLOTS = 1 << 18
 
 
 def shot_labels(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
@@ -44,28 +42,14 @@ def shot_labels(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     return per_video.filter(F.col("n") == 1).select("video", "event_class")
 
 
-def shot_features(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> tuple[DataFrame, list[str]]:
-    """(VideoShotID, video, features) and the object names behind the vector positions."""
-    long = (
-        triples.filter(is_perceived(vocab))
-        .select(
-            terms.local_name("s", vocab).alias(SHOT_COLUMN),
-            terms.object_name_of("o", vocab).alias("name"),
-            perceived_weight(vocab).alias("w"),
-        )
-        .filter(F.col(SHOT_COLUMN).isNotNull())
-        .groupBy(SHOT_COLUMN, "name")
-        .agg(F.sum("w").cast("double").alias("count"))
-    )
-    names = discover_names(long, "name")
-    # The vocabulary is bounded by discover_names, so its index can be broadcast.
-    index = long.sparkSession.createDataFrame(list(enumerate(names)), "idx int, name string")
-    slots = long.join(F.broadcast(index), "name").groupBy(SHOT_COLUMN).agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "count"))).alias("m")
-    )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    vectors = slots.select(SHOT_COLUMN, array_to_vector(dense).alias("features"))
-    return vectors.select(SHOT_COLUMN, terms.video_of(SHOT_COLUMN).alias("video"), "features"), names
+def shot_features(triples: DataFrame, vocab: Vocabulary = DEFAULT, slots: int = SLOTS) -> DataFrame:
+    """(VideoShotID, video, features): which object names each shot has, hashed into a sparse vector.
+
+    Names that share a slot count as one, so any number of names fits.
+    """
+    named = shot_names(triples, (), vocab).groupBy(SHOT_COLUMN).agg(F.sort_array(F.collect_set("name")).alias("names"))
+    hashed = HashingTF(numFeatures=slots, binary=True, inputCol="names", outputCol="features").transform(named)
+    return hashed.select(SHOT_COLUMN, terms.video_of(SHOT_COLUMN).alias("video"), "features")
 
 
 def shot_event_classifier(triples: DataFrame, vocab: Vocabulary = DEFAULT, smoothing: float = 1.0) -> DataFrame:
@@ -74,9 +58,8 @@ def shot_event_classifier(triples: DataFrame, vocab: Vocabulary = DEFAULT, smoot
     event_class is NULL for shots of unlabelled videos; split is 'train',
     'held_out' or 'unlabelled'. The model is fitted on the 'train' shots only.
     """
-    features, _ = shot_features(triples, vocab)
-    labelled = features.join(shot_labels(triples, vocab), "video", "left")
-    bucket = F.pmod(F.xxhash64(SHOT_COLUMN), F.lit(HELD_OUT_BUCKETS))
+    labelled = shot_features(triples, vocab).join(shot_labels(triples, vocab), "video", "left")
+    bucket = F.pmod(F.xxhash64("video"), F.lit(HELD_OUT_BUCKETS))
     data = labelled.withColumn(
         "split",
         F.when(F.col("event_class").isNull(), F.lit("unlabelled"))

@@ -18,19 +18,17 @@ from reelgraph.session import shared_dir
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
 MAX_BROADCAST_EDGES = 1_000_000
-MAX_ROUNDS = 64
 
 
 def type_closure(
     triples: DataFrame,
     vocab: Vocabulary = DEFAULT,
     max_broadcast_edges: int = MAX_BROADCAST_EDGES,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """(s, class_term, depth): every class reachable from s along type edges, with the shortest depth.
 
-    Cycles end; a subject that reaches itself yields itself. Raises if the
-    chains are longer than ``max_rounds``.
+    Cycles end; a subject that reaches itself yields itself. Rounds go on until
+    nothing new is found, so chains may have any length.
     """
     spark = triples.sparkSession
     shared_dir(spark)
@@ -43,15 +41,16 @@ def type_closure(
 
     found = edges.select("s", F.col("o").alias("class_term"), F.lit(1).alias("depth"))
     frontier = found
-    for depth in range(2, max_rounds + 2):
+    depth = 1
+    while not frontier.isEmpty():
+        depth += 1
         candidates = (
             frontier.join(step_edges, frontier["class_term"] == step_edges["via"])
             .select("s", F.col("next").alias("class_term"))
             .distinct()
         )
-        fresh = candidates.join(found, ["s", "class_term"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
-        if fresh.isEmpty():
-            return found
-        found = found.unionByName(fresh).checkpoint()
-        frontier = fresh
-    raise RuntimeError(f"type chains longer than {max_rounds} edges")
+        fresh = candidates.join(found, ["s", "class_term"], "left_anti").withColumn("depth", F.lit(depth))
+        # Each round is written once; the union only refers to the rounds before it.
+        frontier = fresh.checkpoint()
+        found = found.unionByName(frontier)
+    return found

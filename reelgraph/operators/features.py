@@ -1,145 +1,73 @@
-"""Feature matrices: shot x object-name one-hot and count matrices (pivots).
+"""Feature matrices of shots by object name.
 
-The column list of a pivot is the schema of its result, so it is fixed before
-the pivot runs: either given by the caller or discovered with one distinct
-job over the object names, whose number is checked against a limit. Names
-that differ only in case would make ambiguous columns and are rejected.
+Names found in the data can be many, so their matrix is sparse: each name has a
+slot, and each shot lists the slots that are 1. Only a caller's own column list
+makes a wide matrix, with one column per name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
 from reelgraph.operators.filters import is_perceived
+from reelgraph.session import shared_dir
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
-MAX_COLUMNS = 10_000
 SHOT_COLUMN = "VideoShotID"
 
 
-def check_columns(names: Sequence[str], max_columns: int = MAX_COLUMNS) -> list[str]:
-    names = list(names)
-    if len(names) > max_columns:
-        raise ValueError(f"{len(names)} feature columns exceed the limit of {max_columns}")
-    seen: dict[str, str] = {}
-    for n in names:
-        if n.lower() in seen and seen[n.lower()] != n:
-            raise ValueError(f"feature names {seen[n.lower()]!r} and {n!r} differ only in case")
-        seen[n.lower()] = n
-    if SHOT_COLUMN.lower() in seen:
-        raise ValueError(f"a feature is named like the key column {SHOT_COLUMN!r}")
-    return names
-
-
-def discover_names(df: DataFrame, column: str, max_columns: int = MAX_COLUMNS) -> list[str]:
-    """Sorted distinct values of a column, read with a bounded collect."""
-    rows = df.select(column).distinct().limit(max_columns + 1).collect()
-    return check_columns(sorted(r[0] for r in rows if r[0] is not None), max_columns)
-
-
 def shot_names(triples: DataFrame, by: Sequence[str] = (), vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """Distinct (*by, shot, object_name) of the perceived rows with a local shot name."""
+    """Distinct (*by, VideoShotID, name) of the perceived rows with a local shot name."""
     return (
         triples.filter(is_perceived(vocab))
-        .select(*by, terms.local_name("s", vocab).alias("shot"), terms.object_name_of("o", vocab).alias("object_name"))
-        .filter(F.col("shot").isNotNull())
+        .select(*by, terms.local_name("s", vocab).alias(SHOT_COLUMN), terms.object_name_of("o", vocab).alias("name"))
+        .filter(F.col(SHOT_COLUMN).isNotNull())
         .distinct()
     )
 
 
-def _widen(long: DataFrame, keys: Sequence[str], names: list[str], value: str | None, default=0) -> DataFrame:
-    """Pivot (keys, name, value) to one column per name.
-
-    Each key's entries are gathered into a map (bounded by the names of one
-    key, not by the data) and each column is one lookup in it. Spark's own
-    pivot builds one aggregate per name, which for hundreds of names outgrows
-    code generation and slows down badly; a map per key does not.
-    """
-    val = F.lit(1) if value is None else F.col(value)
-    # collect_list skips the NULL of an unnamed entry, so a key whose list was
-    # empty keeps its row with an empty map.
-    entry = F.when(F.col("name").isNotNull(), F.struct("name", val.alias("v")))
-    per_key = long.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("__m"))
-    return per_key.select(
-        *keys, *[F.coalesce(F.element_at(F.col("__m"), F.lit(n)), F.lit(default)).alias(n) for n in names]
-    )
-
-
-def _by_key(pairs: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition the distinct pairs on their keys before gathering per-key sets.
+def numbered_names(names: DataFrame) -> DataFrame:
+    """(slot, name): the distinct names in ascending order, numbered from 0 without gaps.
 
-    The sets are small, so adaptive execution would pack the aggregate into a
-    few partitions, and the wide rows built from them would run on a few cores.
-    An explicit partition count is kept by adaptive execution. The pairs are
-    distinct already, so a hot key brings at most one row per name.
+    The sort is spread over tasks. Each sorted part is counted and then starts
+    where the one before it ends, so no task and no driver sees all names.
     """
-    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(n, *keys)
+    shared_dir(names.sparkSession)
+    placed = names.select("name").distinct().orderBy("name")
+    placed = placed.select("name", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")).checkpoint()
+    parts = placed.groupBy("part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(starts, "part").select((F.col("at") + F.col("shift")).alias("slot"), "name")
 
 
-def one_hot_matrix(triples: DataFrame, names: Sequence[str] | None = None, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """VideoShotID and one 0/1 column per object name, one row per shot with a perceived object.
+def sparse_one_hot(pairs: DataFrame, slots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, VideoShotID, slots): the ascending slots that are 1 for each shot of the pairs."""
+    found = pairs.join(slots, "name").groupBy(*by, SHOT_COLUMN)
+    return found.agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
-    Without ``names`` the columns are the sorted names found in the data.
-    Each shot's names are gathered once (a set bounded by the shot's own
-    objects) and every column is a membership test on it. The matrix is
-    dense: its size is shots x names, so for large vocabularies the long form
-    of ``shot_names`` is the one to keep.
-    """
-    pairs = shot_names(triples, (), vocab).select(F.col("shot").alias(SHOT_COLUMN), F.col("object_name").alias("name"))
-    cols = check_columns(names) if names is not None else discover_names(pairs, "name")
-    per_shot = _by_key(pairs, SHOT_COLUMN).groupBy(SHOT_COLUMN).agg(F.collect_set("name").alias("__names"))
-    return per_shot.select(SHOT_COLUMN, *[F.array_contains("__names", n).cast("int").alias(n) for n in cols])
 
+def one_hot_columns(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """VideoShotID and one 0/1 column for each of the caller's names, in the given order."""
+    listed = F.when(F.col("name").isin(list(names)), F.col("name"))
+    per_shot = pairs.groupBy(SHOT_COLUMN).agg(F.collect_set(listed).alias("found"))
+    return per_shot.select(SHOT_COLUMN, *[F.array_contains("found", n).cast("int").alias(n) for n in names])
 
-def event_one_hot_matrices(tagged: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """event, VideoShotID and a 0/1 column per object name, per event.
 
-    A name's column is 0/1 in the events where the name occurs and NULL in the
-    others, so each event's own matrix is its rows restricted to its non-NULL
-    columns.
-    """
-    pairs = shot_names(tagged, ("event",), vocab).select(
-        "event", F.col("shot").alias(SHOT_COLUMN), F.col("object_name").alias("name")
-    )
-    # One row per name with its events (a set bounded by the catalogue), read
-    # with the same bounded collect as the column names themselves.
-    per_name = pairs.groupBy("name").agg(F.sort_array(F.collect_set("event")).alias("events"))
-    events_of = {r["name"]: r["events"] for r in per_name.limit(MAX_COLUMNS + 1).collect()}
-    cols = check_columns(sorted(events_of))
-    per_shot = (
-        _by_key(pairs, "event", SHOT_COLUMN).groupBy("event", SHOT_COLUMN).agg(F.collect_set("name").alias("__names"))
-    )
-    return per_shot.select(
-        "event",
-        SHOT_COLUMN,
-        *[
-            F.when(F.col("event").isin(events_of[n]), F.array_contains("__names", n).cast("int")).alias(n)
-            for n in cols
-        ],
-    )
-
-
-def histogram_long(histograms: DataFrame, shot: str = "shot", counts: str = "counts") -> DataFrame:
-    """(shot, name, count) from a histogram array; a name repeated in a list keeps its last entry.
-
-    Shots with an empty list keep one row with a NULL name.
-    """
-    exploded = histograms.select(F.col(shot).alias("shot"), F.posexplode_outer(counts).alias("pos", "e"))
-    return exploded.groupBy("shot", F.col("e.name").alias("name")).agg(
-        F.max_by(F.col("e.count"), F.col("pos")).alias("count")
-    )
+def last_count(counts: str, name: str) -> Column:
+    """The last count that a histogram gives for a name, 0 if it has none."""
+    named = F.filter(counts, lambda entry: entry["name"] == name)
+    return F.coalesce(F.try_element_at(named, F.lit(-1))["count"], F.lit(0).cast("long"))
 
 
 def count_matrix(histograms: DataFrame, names: Sequence[str], shot: str = "shot", counts: str = "counts") -> DataFrame:
-    """VideoShotID and one count column per given name, in the given order.
+    """VideoShotID and one count column per given name, in the given order, one row per histogram.
 
-    Absent names are 0; unlisted names are ignored but their shot keeps its row.
+    Absent names are 0, unlisted names are ignored, and case matters. Names are
+    looked up within each row, so nothing is shuffled.
     """
-    cols = check_columns(names)
-    long = histogram_long(histograms, shot, counts).withColumnRenamed("shot", SHOT_COLUMN)
-    return _widen(long, [SHOT_COLUMN], cols, "count")
+    return histograms.select(F.col(shot).alias(SHOT_COLUMN), *[last_count(counts, n).alias(n) for n in names])

@@ -9,15 +9,15 @@ existential candidate when z lies above Phi^-1(Phi(1) - alpha) and below 1;
 universal otherwise. A group whose counts are all equal has no spread and no
 candidates.
 
-The group sums come from a window over the pre-aggregated frequency table,
-one row per (group, name), so no per-row data ever meets the window.
+The group sums come from a second aggregate over the frequency table, one row
+per (group, name), and are joined back to it. No task holds all names of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import stats
@@ -27,27 +27,31 @@ DEFAULT_ALPHA = 0.2
 SWEEP_ALPHAS = (0.0, 0.1, 0.2, 0.3, 0.5, 0.9)
 
 
-def _with_moments(freqs: DataFrame, by: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*by)
-    moments = freqs.withColumns(
-        {
-            "__n": F.count(F.lit(1)).over(w),
-            "__s": F.sum("count").over(w),
-            "__q": F.sum(F.col("count").cast("decimal(38,0)") * F.col("count")).over(w),
-        }
+def _sums(freqs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(*by, __n, __s, __q): number, sum and sum of squares of the counts of each group."""
+    return freqs.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("count").alias("__s"),
+        F.sum(F.col("count").cast("decimal(38,0)") * F.col("count")).alias("__q"),
     )
+
+
+def _with_moments(freqs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The frequencies with d and V of each name; groups are summed in parts and joined back."""
+    sums = _sums(freqs, by)
+    keys = [f"__{i}" for i in range(len(by))]
+    for column, key in zip(by, keys, strict=True):
+        sums = sums.withColumnRenamed(column, key)
+    same = [F.col(column).eqNullSafe(F.col(key)) for column, key in zip(by, keys, strict=True)]
+    joined = freqs.join(sums, same) if same else freqs.crossJoin(sums)
     m = stats.exact_moments(F.col("count"), F.col("__n"), F.col("__s"), F.col("__q"))
-    return moments.withColumns({"__d": m["d"], "__v": m["v"]})
+    return joined.withColumns({"__d": m["d"], "__v": m["v"]}).drop(*keys)
 
 
 def frequency_stats(freqs: DataFrame, by: Sequence[str] = ("event",)) -> DataFrame:
     """Mean and population standard deviation of the counts of each group: (*by, mean, stddev)."""
     dec = "decimal(38,0)"
-    g = freqs.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.sum("count").alias("__s"),
-        F.sum(F.col("count").cast(dec) * F.col("count")).alias("__q"),
-    )
+    g = _sums(freqs, by)
     v = F.col("__n").cast(dec) * F.col("__q") - F.col("__s").cast(dec) * F.col("__s")
     return g.select(
         *by,

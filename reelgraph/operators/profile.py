@@ -142,11 +142,10 @@ def shot_object_counts(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataF
 def object_frequencies(tagged: DataFrame, by: Sequence[str] = ("event",), vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Perceived mentions (not shots) per group and object name: (*by, object_name, count).
 
-    Rows without a local subject name are skipped. ``by=()`` gives one group.
+    Every perceived row counts, whatever its subject. ``by=()`` gives one group.
     """
     return (
         perceived_rows(tagged, vocab)
-        .filter(terms.local_name("s", vocab).isNotNull())
         .groupBy(*by, terms.object_name_of("o", vocab).alias("object_name"))
         .agg(F.sum("weight").alias("count"))
     )

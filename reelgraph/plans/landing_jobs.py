@@ -9,15 +9,20 @@ shared folder that the session names in spark.checkpoint.dir.
 
 from __future__ import annotations
 
+import datetime
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import activities, events, filters, mining, profile
 from reelgraph.plans.outputs import materialize, output_dir
 from reelgraph.sources import lines, sinks, tables
 
+REPORT_SCHEMA = "landed_date date, lines bigint, error_rows bigint"
+# Landing dates that are parsed, written and committed together.
+DATES_AT_ONCE = 7
 TRIPLE_COLUMNS = ["line_id", "source", "line_no", "landed_at", "s", "p", "o"]
 
 
@@ -40,26 +45,44 @@ def _tagged(spark: SparkSession, tables_dir: str, perceived_only: bool = False)
 def ingest_annotation_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every landed line into a triple table with line provenance and write it.
 
-    The table is partitioned by landing date and written in one job with
-    overwrite semantics, so a rerun after a stop replaces a half-written
-    attempt: every line_id ends up exactly once. A one-row report of the
-    number of lines and of ERROR rows is written beside it (folder '_report',
-    which table readers skip).
+    Landing dates are written a few at a time, and each batch is committed with its
+    number of lines and of ERROR rows. A rerun with the same out_dir leaves dates
+    alone whose committed number of lines still holds and redoes the others, so
+    every line_id ends up once, wherever the run before it stopped.
     """
     out = output_dir(spark, "triples", out_dir)
-    parsed = parsed_lines(spark, tables_dir).withColumn("landed_date", F.to_date("landed_at"))
-    sinks.write_table(parsed, out, partition_by=["landed_date"])
-    written = spark.read.parquet(out)
-    report = written.agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("s") == F.lit(lines.ERROR)).alias("error_rows")
-    )
-    report.coalesce(1).write.mode("overwrite").json(os.path.join(out, "_report"))
-    return written.select(*TRIPLE_COLUMNS)
-
-
-def ingest_report(spark: SparkSession, triples_dir: str) -> DataFrame:
-    """The report written by ingest_annotation_lines: (lines, error_rows)."""
-    return spark.read.json(os.path.join(triples_dir, "_report"))
+    landed = tables.annotation_lines(spark, tables_dir).withColumn("landed_date", F.to_date("landed_at"))
+    done = ingest_report(spark, out).select("landed_date", F.col("lines").alias("done"))
+    there = landed.groupBy("landed_date").agg(F.count("*").alias("lines"))
+    open_dates = there.join(done, "landed_date", "left").filter("done is null or done != lines")
+    dates = [row["landed_date"] for row in open_dates.select("landed_date").orderBy("landed_date").collect()]
+    for start in range(0, len(dates), DATES_AT_ONCE):
+        some = dates[start : start + DATES_AT_ONCE]
+        day_after = F.lit(some[-1] + datetime.timedelta(days=1)).cast("timestamp")
+        near = landed.filter((F.col("landed_at") >= F.lit(some[0]).cast("timestamp")) & (F.col("landed_at") < day_after))
+        parsed = lines.parse_landed_lines(near.filter(F.col("landed_date").isin(some)))
+        parsed = parsed.withColumn("landed_date", F.to_date("landed_at"))
+        is_error = F.col("s") == F.lit(lines.ERROR)
+        counts = Observation()
+        per_date = [
+            F.struct(F.count_if(F.col("landed_date") == d), F.count_if((F.col("landed_date") == d) & is_error)).alias(str(d))
+            for d in some
+        ]
+        written = parsed.observe(counts, *per_date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        written.partitionBy("landed_date").parquet(os.path.join(out, "triples"))
+        rows = [(d, *counts.get[str(d)]) for d in some]
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(out, "report"))
+    return spark.read.parquet(os.path.join(out, "triples")).select(*TRIPLE_COLUMNS)
+
+
+def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines and error rows of each ingested landing date: (landed_date, lines, error_rows)."""
+    try:
+        commits = spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(out_dir, "report"))
+    except AnalysisException:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    # A date that was redone after more lines landed has its latest, largest count.
+    return commits.groupBy("landed_date").agg(F.max("lines").alias("lines"), F.max_by("error_rows", "lines").alias("error_rows"))
 
 
 def count_shots_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,10 +114,12 @@ PARSED_LINES = (
 FILE_TRIPLES = f"(SELECT s, p, o FROM {PARSED_LINES})"
 
 
-def _frequencies(src: str = "media_triples") -> str:
+def _frequencies(src: str = "media_triples", named: bool = False) -> str:
+    """Mentions per event and object name; named leaves out subjects without a local name."""
+    kept = f"{local('s')} IS NOT NULL" if named else "true"
     return (
         f"(SELECT event, {object_name_of('o')} AS object_name, count(*) AS count FROM {_tag(_perceived(src))} "
-        f"WHERE {local('s')} IS NOT NULL GROUP BY ALL)"
+        f"WHERE {kept} GROUP BY ALL)"
     )
 
 
@@ -143,8 +145,9 @@ def _bound(alpha: float) -> str:
     return "'-Infinity'::DOUBLE" if b == float("-inf") else repr(b)
 
 
-def _classified(src: str = "media_triples", alpha: float = DEFAULT_ALPHA) -> str:
-    return f"(SELECT event, object_name, count, {_axiom(_bound(alpha))} AS axiom FROM {_moments(_frequencies(src))})"
+def _classified(src: str = "media_triples", alpha: float = DEFAULT_ALPHA, named: bool = False) -> str:
+    moments = _moments(_frequencies(src, named))
+    return f"(SELECT event, object_name, count, {_axiom(_bound(alpha))} AS axiom FROM {moments})"
 
 
 def _describe(src: str = "media_triples") -> str:
@@ -192,8 +195,8 @@ def _activity_profile(src: str, by_event: bool) -> str:
     on = "h.event = c.event AND h.activity = c.activity" if by_event else "h.activity = c.activity"
     hev = "h.event, " if by_event else ""
     return (
-        f"SELECT {hev}h.activity_term, h.activity, c.shot_count, h.object_total, h.counts "
-        f"FROM {hist} h JOIN {shots} c ON {on}"
+        f"SELECT {hev}h.activity_term, h.activity, COALESCE(c.shot_count, 0) AS shot_count, h.object_total, h.counts "
+        f"FROM {hist} h LEFT JOIN {shots} c ON {on}"
     )
 
 
@@ -311,23 +314,28 @@ OBJECT_COUNTS_IN_RANGE_SQL = (
     f"SELECT {object_name_of('o')} AS object_name, count(*) AS count FROM media_triples "
     f"WHERE {video_id('s')} BETWEEN 1 AND 100 GROUP BY ALL ORDER BY count DESC, object_name"
 )
+OBJECT_NAME_COUNTS_SQL = (
+    f"SELECT {object_name_of('o')} AS object_name, count(*) AS count FROM {_perceived()} GROUP BY ALL "
+    "ORDER BY count DESC, object_name"
+)
+ACTIVITY_TRIPLES_SQL = "SELECT s, p, o FROM media_triples WHERE contains(p, 'hasActivity')"
 SHOT_OBJECT_COUNTS_SQL = (
     "SELECT shot, list_sort(list(struct_pack(name := name, count := c))) AS counts FROM ("
     f"SELECT {local('s')} AS shot, {object_name_of('o')} AS name, count(*) AS c FROM {_perceived()} "
     f"WHERE {local('s')} IS NOT NULL GROUP BY ALL) GROUP BY ALL"
 )
-OBJECT_FREQUENCIES_SQL = f"SELECT * FROM {_frequencies()}"
+OBJECT_FREQUENCIES_SQL = f"SELECT * FROM {_frequencies(named=True)}"
 FREQUENCY_STATS_SQL = (
     "SELECT event, CAST(s AS DOUBLE) / n AS mean, sqrt(CAST(CAST(n AS HUGEINT) * q - CAST(s AS HUGEINT) * s AS DOUBLE)) / n "
     "AS stddev FROM (SELECT event, count(*) AS n, sum(count) AS s, sum(CAST(count AS HUGEINT) * count) AS q "
-    f"FROM {_frequencies()} GROUP BY event)"
+    f"FROM {_frequencies(named=True)} GROUP BY event)"
 )
 SCORE_OBJECTS_SQL = (
     "SELECT event, object_name, count, z, " + normal_cdf("z") + " AS cdf_value FROM ("
     "SELECT event, object_name, count, CASE WHEN v > 0 THEN CAST(d AS DOUBLE) / sqrt(CAST(v AS DOUBLE)) END AS z "
-    f"FROM {_moments(_frequencies())})"
+    f"FROM {_moments(_frequencies(named=True))})"
 )
-CLASSIFY_AXIOMS_SQL = f"SELECT * FROM {_classified()}"
+CLASSIFY_AXIOMS_SQL = f"SELECT * FROM {_classified(named=True)}"
 DESCRIBE_EVENTS_SQL = _describe()
 AXIOM_ALPHA_SWEEP_SQL = " UNION ALL ".join(
     f"SELECT {float(a)!r}::DOUBLE AS alpha, event, axiom, count(*) AS names FROM ("

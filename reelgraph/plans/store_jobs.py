@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgraph.functions import terms
 from reelgraph.operators import (
     activities,
     classifier,
@@ -48,6 +49,12 @@ def _event_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.object_frequencies(_tagged_perceived(spark, tables_dir), ("event",))
 
 
+def _named_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies over shots with a local name only; blank nodes are left out."""
+    named = _tagged_perceived(spark, tables_dir).filter(terms.local_name("s").isNotNull())
+    return profile.object_frequencies(named, ("event",))
+
+
 # Filters and projections
 
 
@@ -106,6 +113,16 @@ def approx_activity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_activity_count(_triples(spark, tables_dir))
 
 
+def object_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each object is seen or heard in the whole graph, by name without index, largest first."""
+    return profile.object_frequencies(_triples(spark, tables_dir), ()).orderBy(F.desc("count"), "object_name")
+
+
+def activity_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored statements that link a shot to an activity."""
+    return filters.activity_triples(_triples(spark, tables_dir))
+
+
 def shots_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.shots_by_activity(_triples(spark, tables_dir))
 
@@ -123,7 +140,7 @@ def shot_object_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def object_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _event_frequencies(spark, tables_dir)
+    return _named_frequencies(spark, tables_dir)
 
 
 def approx_distinct_instances_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,15 +151,15 @@ def approx_distinct_instances_by_event(spark: SparkSession, tables_dir: str) ->
 
 
 def frequency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mining.frequency_stats(_event_frequencies(spark, tables_dir), ("event",))
+    return mining.frequency_stats(_named_frequencies(spark, tables_dir), ("event",))
 
 
 def score_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mining.score_objects(_event_frequencies(spark, tables_dir), ("event",))
+    return mining.score_objects(_named_frequencies(spark, tables_dir), ("event",))
 
 
 def classify_axioms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mining.classify_axioms(_event_frequencies(spark, tables_dir), ("event",))
+    return mining.classify_axioms(_named_frequencies(spark, tables_dir), ("event",))
 
 
 def describe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,21 +230,45 @@ def event_activity_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Features, closure, learning and validation
 
 
-def one_hot_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.one_hot_matrix(_triples(spark, tables_dir))
+def one_hot_matrix(spark: SparkSession, tables_dir: str, names_dir: str | None = None) -> DataFrame:
+    """(VideoShotID, slots): for each shot with a perceived object, the slots of its object names.
+
+    Each slot is one 0/1 column. The table of slot and name is written to
+    names_dir, or to a new folder below the shared one.
+    """
+    pairs = features.shot_names(_triples(spark, tables_dir))
+    out = output_dir(spark, "one-hot-names", names_dir)
+    features.numbered_names(pairs).write.parquet(out)
+    return features.sparse_one_hot(pairs, spark.read.parquet(out))
+
 
+def event_one_hot_matrices(spark: SparkSession, tables_dir: str, names_dir: str | None = None) -> DataFrame:
+    """(event, VideoShotID, slots): as one_hot_matrix, for the shots of each event.
 
-def event_one_hot_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.event_one_hot_matrices(_tagged_perceived(spark, tables_dir))
+    The written table has event, slot and name: an event's columns are the slots
+    of the names found in it.
+    """
+    pairs = materialize(features.shot_names(_tagged_perceived(spark, tables_dir), ("event",)))
+    slots = features.numbered_names(pairs)
+    out = output_dir(spark, "event-one-hot-names", names_dir)
+    pairs.select("event", "name").distinct().join(slots, "name").select("event", "slot", "name").write.parquet(out)
+    return features.sparse_one_hot(pairs, slots, ("event",))
 
 
 def count_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detector histograms widened over the caller's feature column list, in its order."""
     cols = tables.feature_columns(spark, tables_dir)
-    names = [r["name"] for r in cols.orderBy("pos").limit(features.MAX_COLUMNS + 1).collect()]
+    names = [r["name"] for r in cols.orderBy("pos").collect()]
     return features.count_matrix(tables.shot_histograms(spark, tables_dir), names)
 
 
+def shot_class_count_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-shot class histograms of the graph, widened over the caller's class column list."""
+    cols = tables.class_columns(spark, tables_dir)
+    names = [r["name"] for r in cols.orderBy("pos").collect()]
+    return features.count_matrix(shot_class_counts(spark, tables_dir), names)
+
+
 def event_type_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closure.type_closure(_triples(spark, tables_dir))
 

@@ -1,13 +1,16 @@
 """Incremental upkeep of the event axiom table as annotation files land.
 
-Each run takes only the lines landed since the previous run (a landed_at
-high-water mark kept with the state), parses them, adds their per-event
+Each run takes only the lines landed since the previous run, parses them, adds their per-event
 object counts to the kept counts, recomputes the axioms of the events whose
 counts changed, and applies the difference to the result table: changed
 (event, axiom) rows are replaced, vanished ones deleted, the rest kept. The
 counts are bounded by events x object names, so a run costs one scan of the
 new lines plus work on small tables.
 
+The kept high-water mark is the newest landed_at that was read. Lines may still
+land with that same timestamp, so the ids taken at it are kept as well, and the
+next run reads from the mark on without them.
+
 State, result and change sets are versioned tables (``VersionedTable``): a
 run that stops part-way is redone from the last committed version, so no
 line is counted twice and none is lost.
@@ -30,6 +33,7 @@ COUNTS_SCHEMA = "event string, object_name string, count bigint, touched boolean
 # Text form of the landed_at high-water mark (session time zone, microseconds).
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 RESULT_SCHEMA = "event string, axiom string, objects array<string>"
+TAKEN_SCHEMA = "line_id bigint"
 CHANGES_SCHEMA = "event string, axiom string, objects array<string>, op string"
 
 
@@ -76,11 +80,12 @@ def default_work_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 class EventAxiomUpsert:
-    """The state of the upsert job in ``work_dir``: counts, result and change sets by version."""
+    """The state of the upsert job in ``work_dir``: counts, ids at the mark, result and change sets by version."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.counts = VersionedTable(spark, os.path.join(work_dir, "counts"), COUNTS_SCHEMA)
+        self.taken = VersionedTable(spark, os.path.join(work_dir, "taken"), TAKEN_SCHEMA)
         self.result = VersionedTable(spark, os.path.join(work_dir, "result"), RESULT_SCHEMA)
         self.changes = VersionedTable(spark, os.path.join(work_dir, "changes"), CHANGES_SCHEMA)
 
@@ -103,26 +108,28 @@ class EventAxiomUpsert:
         version, mark = self._last()
         new = landed
         if mark:
-            new = new.filter(F.col("landed_at") > F.lit(mark).cast("timestamp"))
+            new = new.filter(F.col("landed_at") >= F.lit(mark).cast("timestamp"))
+            new = new.join(self.taken.read(version), "line_id", "left_anti")
         if until is not None:
             new = new.filter(F.col("landed_at") <= F.lit(until).cast("timestamp"))
         newest = new.agg(F.date_format(F.max("landed_at"), TS_FORMAT)).first()[0]
         if newest is None:
             return self.current()
-        new_mark = until if until is not None else newest
         next_version = 0 if version is None else version + 1
 
+        at_mark = landed.filter(F.col("landed_at") == F.lit(newest).cast("timestamp")).select("line_id")
+        self.taken.write(next_version, at_mark, watermark=newest)
         counts = merge_counts(self.counts.read(version), event_counts(new, ranges))
-        self.counts.write(next_version, counts, watermark=new_mark)
+        self.counts.write(next_version, counts, watermark=newest)
         counts = self.counts.read(next_version)
 
         changed_events = counts.filter("touched").select("event").distinct()
         fresh = mining.describe_events(counts.join(changed_events, "event", "left_semi"), ("event",))
         old_result = self.result.read(version)
         changes = axiom_changes(old_result, fresh, changed_events)
-        self.changes.write(next_version, changes, watermark=new_mark)
+        self.changes.write(next_version, changes, watermark=newest)
         self.result.write(next_version, apply_changes(old_result, self.changes.read(next_version)),
-                          watermark=new_mark)
+                          watermark=newest)
         return self.result.read(next_version)
 
 

@@ -16,31 +16,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A Parquet file is split at row-group boundaries only, so a large file
-    written as one row group is read by one task, and every row-wise rule
-    after the scan would run on one core. In that case the rows are dealt
-    round-robin to ``min_partitions`` tasks (default: the cluster's
-    parallelism). A scan that already has enough partitions, as any large
-    input split into many files or row groups does, is returned unchanged,
-    with no shuffle added. Planning the scan to count its partitions runs no job.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def media_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingested triple store: s, p, o."""
-    return spread(read_table(spark, tables_dir, "media_triples").select("s", "p", "o"))
+    return read_table(spark, tables_dir, "media_triples").select("s", "p", "o")
 
 
 def annotation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed N-Triples lines: line_id, source, line_no, value, landed_at."""
-    return spread(read_table(spark, tables_dir, "annotation_lines"))
+    return read_table(spark, tables_dir, "annotation_lines")
 
 
 def event_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +36,11 @@ def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feature_columns").select("pos", "name")
 
 
+def class_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The caller's column list for class matrices: pos, name."""
+    return read_table(spark, tables_dir, "class_columns").select("pos", "name")
+
+
 def shot_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """External per-shot object counts: shot, model, counts."""
     return read_table(spark, tables_dir, "shot_histograms")

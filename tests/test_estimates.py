@@ -37,31 +37,35 @@ def test_approx_instances_within_5_percent(spark, tables_dir):
         assert abs(est[event] - n) <= 0.05 * n, event
 
 
-def test_one_hot_matrix_is_presence_of_shot_histograms(spark, tables_dir):
-    hot = store_jobs.one_hot_matrix(spark, tables_dir)
-    names = hot.columns[1:]
-    cells = {(r[0], n) for r in hot.collect() for n, v in zip(names, r[1:]) if v == 1}
-    zeros_ok = all(v in (0, 1) for r in hot.collect() for v in r[1:])
+def one_hot_cells(matrix, names, keys):
+    """The (*keys, name) cells that are 1, by way of the written table of slots and names."""
+    cells = matrix.select(*keys, F.explode("slots").alias("slot")).join(names, [*keys[:-1], "slot"])
+    return {tuple(r) for r in cells.select(*keys, "name").collect()}
+
+
+def test_one_hot_matrix_is_presence_of_shot_histograms(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "names")
+    hot = store_jobs.one_hot_matrix(spark, tables_dir, out)
+    names = spark.read.parquet(out)
     hist = duck(tables_dir).execute(SHOT_OBJECT_COUNTS_SQL).fetchall()
-    want = {(shot, e["name"]) for shot, counts in hist for e in counts}
-    assert zeros_ok and cells == want
-    assert names == sorted(names)
+    assert one_hot_cells(hot, names, ["VideoShotID"]) == {(shot, e["name"]) for shot, counts in hist for e in counts}
+    found = [tuple(r) for r in names.orderBy("slot").collect()]
+    assert found == list(enumerate(sorted({e["name"] for _, counts in hist for e in counts})))
+    assert hot.count() == len(hist)
 
 
-def test_event_one_hot_matrices(spark, tables_dir):
-    wide = store_jobs.event_one_hot_matrices(spark, tables_dir)
-    names = wide.columns[2:]
-    rows = wide.collect()
-    got = {(r[0], r[1], n) for r in rows for n, v in zip(names, r[2:]) if v == 1}
-    present = {(r[0], n) for r in rows for n, v in zip(names, r[2:]) if v is not None}
+def test_event_one_hot_matrices(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "names")
+    hot = store_jobs.event_one_hot_matrices(spark, tables_dir, out)
+    names = spark.read.parquet(out)
     con = duck(tables_dir)
     want = set(con.execute(
         "SELECT DISTINCT event, regexp_extract(s, '([A-Z][\\s\\S]*)>', 1), "
         "COALESCE(NULLIF(regexp_extract(COALESCE(NULLIF(regexp_extract(o, '_([\\s\\S]*)>', 1), ''), o), "
         "'(\\w+[a-z]+)', 1), ''), COALESCE(NULLIF(regexp_extract(o, '_([\\s\\S]*)>', 1), ''), o)) "
         f"FROM ({TAG_EVENTS_SQL}) WHERE (contains(p, 'hasVisual') OR contains(p, 'hasAural'))").fetchall())
-    assert got == want
-    assert present == {(e, n) for e, _, n in want}
+    assert one_hot_cells(hot, names, ["event", "VideoShotID"]) == want
+    assert {(r.event, r.name) for r in names.collect()} == {(e, n) for e, _, n in want}
 
 
 def test_perceived_counts_sum_to_matrix_total(spark, tables_dir):
@@ -71,7 +75,7 @@ def test_perceived_counts_sum_to_matrix_total(spark, tables_dir):
         F.sum("n")).first()[0] == total
 
 
-def test_classifier_beats_majority_on_held_out_shots(spark, tables_dir):
+def test_classifier_on_held_out_videos(spark, tables_dir):
     preds = store_jobs.shot_event_classifier(spark, tables_dir)
     m = classifier.held_out_accuracy(preds).first()
     assert m.shots > 100

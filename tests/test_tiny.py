@@ -146,7 +146,7 @@ def test_shot_object_counts_and_matrices(tiny):
     wide = features.count_matrix(hist, NAMES)
     assert wide.columns == ["VideoShotID", *NAMES]
     assert {r[0]: list(r[1:]) for r in wide.collect()} == {k: [v.get(n, 0) for n in NAMES] for k, v in MATRIX.items()}
-    hot = features.one_hot_matrix(tiny, vocab=V)
+    hot = features.one_hot_columns(features.shot_names(tiny, (), V), NAMES)
     assert hot.columns == ["VideoShotID", *NAMES]
     assert {r[0]: list(r[1:]) for r in hot.collect()} == {
         k: [int(n in v) for n in NAMES] for k, v in MATRIX.items()
@@ -161,8 +161,8 @@ def test_count_matrix_rules(spark):
     )
     got = {r[0]: list(r[1:]) for r in features.count_matrix(hist, ["y", "x"]).collect()}
     assert got == {"a": [1, 5], "b": [0, 0], "c": [0, 0]}
-    with pytest.raises(ValueError):
-        features.count_matrix(hist, ["Person", "person"])
+    cups = spark.createDataFrame([("a", [("Cup", 2), ("cup", 1)])], hist.schema)
+    assert [tuple(r) for r in features.count_matrix(cups, ["cup", "Cup"]).collect()] == [("a", 1, 2)]
 
 
 def test_mining(tagged):
