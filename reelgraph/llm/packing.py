@@ -29,7 +29,7 @@ FAN_IN = 8
 NEARLY_FULL = 0.005
 # Emptiest sequences that a node passes on; the others are final as they are.
 PASSED_ON = 512
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 # Marks that often end a word.
 ENDINGS = ".,;:!?"
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-MAX_KNOWN = 600_000
+MAX_KNOWN = 400_000
 BATCH_CHARS = 8_000_000
 
 
@@ -41,8 +41,8 @@ class Encoder:
         if len(self.known) > MAX_KNOWN:
             self.known = {}
         new = [p for p in pieces if p not in self.known]
-        for start in range(0, len(new), 50_000):
-            part = new[start : start + 50_000]
+        for start in range(0, len(new), 10_000):
+            part = new[start : start + 10_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.known.update(zip(part, map(self.value, found), strict=True))
         return self.known
