@@ -50,9 +50,14 @@ def video_of(shot: ColumnOrName) -> Column:
     return F.substring_index(_col(shot), "_", 1)
 
 
+def indexed_name(o: ColumnOrName, vocab: Vocabulary = DEFAULT) -> Column:
+    """Text between the first '_' and the last '>' of an object; NULL if none."""
+    return _extract(o, vocab.instance_pattern)
+
+
 def instance(o: ColumnOrName, vocab: Vocabulary = DEFAULT) -> Column:
     """Text between the first '_' and the last '>' of an object, else the object."""
-    return F.coalesce(_extract(o, vocab.instance_pattern), _col(o))
+    return F.coalesce(indexed_name(o, vocab), _col(o))
 
 
 def object_name(inst: ColumnOrName, vocab: Vocabulary = DEFAULT) -> Column:

@@ -75,11 +75,11 @@ def activity_count_by_event(triples: DataFrame, vocab: Vocabulary = DEFAULT) ->
     )
 
 
-def activity_object_bags(tagged: DataFrame, by: Sequence[str] = ("event",), vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """(*by, activity, objects): bag names of the perceived objects of each activity's shots.
+def activity_object_counts(tagged: DataFrame, by: Sequence[str] = ("event",), vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """(*by, activity, object_name, count): how often each activity meets each perceived object in its shots.
 
-    Activity and perceived rows are joined on the local shot name within each
-    group; ``objects`` holds one entry per matched pair, ascending.
+    Activity and perceived rows are paired on the local shot name within each
+    group, repeats included; object_name is the bag name.
 
     Both sides come from one aggregation of the input: each (shot, bag name,
     activity) is counted once as a perceived mention and once as an activity
@@ -105,11 +105,19 @@ def activity_object_bags(tagged: DataFrame, by: Sequence[str] = ("event",), voca
     )
     seen = counted.filter(side("n", "m")).groupBy(*by, "shot", "value").agg(F.sum("n").alias("n"))
     acts = counted.filter(side("m", "n")).groupBy(*by, "shot", "activity").agg(F.sum("m").alias("m"))
-    pair_counts = (
+    return (
         acts.join(seen, [*by, "shot"])
-        .groupBy(*by, "activity", "value")
+        .groupBy(*by, "activity", F.col("value").alias("object_name"))
         .agg(F.sum(F.col("n") * F.col("m")).alias("count"))
     )
+
+
+def activity_object_bags(tagged: DataFrame, by: Sequence[str] = ("event",), vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """(*by, activity, objects): bag names of the perceived objects of each activity's shots.
+
+    ``objects`` holds one entry per pair of an activity row and a perceived row, ascending.
+    """
+    pair_counts = activity_object_counts(tagged, by, vocab).withColumnRenamed("object_name", "value")
     return (
         pair_counts.groupBy(*by, "activity")
         .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("pairs"))
@@ -127,7 +135,7 @@ def activity_object_profile(tagged: DataFrame, by: Sequence[str] = (), vocab: Vo
     the spelling. Terms without any pair have no row. A paired term whose name
     can't be decoded has a NULL activity and a shot_count of 0.
     """
-    # One aggregation feeds every side (see activity_object_bags): rows are
+    # One aggregation feeds every side (see activity_object_counts): rows are
     # counted per (subject, object name, activity term) as object rows and as
     # activity rows, and each side selects by its count.
     is_obj = is_object_predicate(vocab)

@@ -147,3 +147,22 @@ def activity_object_report(spark: SparkSession, tables_dir: str, out_dir: str |
     report = materialize(profile_df.orderBy(F.col("shot_count").desc(), F.col("activity_term")))
     sinks.write_text(sinks.render_tuples(report), out)
     return report
+
+
+def refresh_triple_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the landed lines into the stored graph: (s, p, o, is_new), each statement once.
+
+    is_new tells that only landed lines make the statement. The merged table is
+    written below out_dir as ``triples``, and lines that can't be parsed as
+    ``unparsed``, with their source, number and text. Delivery order and repeats
+    don't matter.
+    """
+    out = output_dir(spark, "triple-store", out_dir)
+    landed = tables.annotation_lines(spark, tables_dir)
+    unparsed = landed.filter(F.size(lines.line_terms(F.col("value"))) < 3)
+    sinks.write_table(unparsed.select("line_id", "source", "line_no", "value").dropDuplicates(["line_id"]), os.path.join(out, "unparsed"))
+    stored = tables.media_triples(spark, tables_dir).withColumn("is_new", F.lit(False))
+    arrived = lines.parse_landed_lines(landed).select("s", "p", "o", F.lit(True).alias("is_new"))
+    statements = stored.unionByName(arrived).filter(~((F.col("s") == lines.ERROR) & (F.col("p") == lines.ERROR) & (F.col("o") == lines.ERROR)))
+    sinks.write_table(statements.groupBy("s", "p", "o").agg(F.bool_and("is_new").alias("is_new")), os.path.join(out, "triples"))
+    return spark.read.parquet(os.path.join(out, "triples"))

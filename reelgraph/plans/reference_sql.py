@@ -216,12 +216,20 @@ def _activities_by_class(source: str = FILE_TRIPLES) -> str:
 def _activity_object_bags(source: str) -> str:
     return (
         "SELECT a.event, a.activity, list_sort(flatten(list(list_resize([b.bag], b.n * a.m, b.bag)))) AS objects FROM "
+        + _activity_pairs(source)
+        + " GROUP BY ALL"
+    )
+
+
+def _activity_pairs(source: str) -> str:
+    """Counted activity rows (a) beside counted perceived rows (b) of the same shot and event."""
+    return (
         f"(SELECT event, {local('s')} AS shot, {activity('o')} AS activity, count(*) AS m FROM {_tag(source)} "
         f"WHERE contains(p, 'hasActivity') AND {local('s')} IS NOT NULL AND {activity('o')} IS NOT NULL GROUP BY ALL) a "
         "JOIN (SELECT event, shot, bag, count(*) AS n FROM (SELECT event, "
         f"{local('s')} AS shot, COALESCE(NULLIF(regexp_extract({local('o')}, '_(\\w+[a-z]+)', 1), ''), {local('o')}) AS bag "
         f"FROM {_tag(_perceived(source))}) WHERE shot IS NOT NULL AND bag IS NOT NULL GROUP BY ALL) b "
-        "ON a.event = b.event AND a.shot = b.shot GROUP BY ALL"
+        "ON a.event = b.event AND a.shot = b.shot"
     )
 
 
@@ -375,6 +383,34 @@ EVENT_TYPE_CLOSURE_SQL = (
     "ON r.class_term = e.s WHERE r.depth < 64) SELECT s, class_term, CAST(min(depth) AS INTEGER) AS depth FROM r "
     "GROUP BY ALL"
 )
+DESCRIBE_ACTIVITIES_SQL = (
+    f"WITH f AS (SELECT a.event, a.activity, b.bag, sum(a.m * b.n) AS c FROM {_activity_pairs('media_triples')} GROUP BY ALL), "
+    "m AS (SELECT *, CAST(n AS HUGEINT) * c - t AS d, CAST(n AS HUGEINT) * q - CAST(t AS HUGEINT) * t AS v FROM "
+    "(SELECT *, count(*) OVER w AS n, sum(c) OVER w AS t, sum(CAST(c AS HUGEINT) * c) OVER w AS q FROM f "
+    "WINDOW w AS (PARTITION BY event, activity))) "
+    f"SELECT event, activity, {_axiom(_bound(DEFAULT_ALPHA))} AS axiom, list_sort(list(bag)) AS objects FROM m "
+    "WHERE v > 0 GROUP BY ALL"
+)
+UNRESOLVED_TERMS_SQL = (
+    "SELECT term, mentions, no_label, no_class FROM (SELECT o AS term, count(*) AS mentions, "
+    f"o NOT IN (SELECT s FROM media_triples WHERE contains(p, '{RDFS_LABEL}')) AS no_label, "
+    "bool_or(NOT contains(p, 'hasWhatBehavior') OR contains(p, 'hasVisual') OR contains(p, 'hasAural') "
+    f"OR contains(p, 'hasWhatObject')) AND o NOT IN (SELECT s FROM media_triples WHERE contains(p, '{RDF_TYPE}')) AS no_class "
+    "FROM media_triples WHERE contains(p, 'hasVisual') OR contains(p, 'hasAural') OR contains(p, 'hasWhatObject') "
+    "OR contains(p, 'hasWhatBehavior') GROUP BY o) WHERE no_label OR no_class ORDER BY mentions DESC, term"
+)
+AUDIT_DETECTOR_SQL = (
+    "WITH d AS (SELECT DISTINCT shot, model, lower(c.name) AS name FROM (SELECT shot, model, unnest(counts) AS c "
+    "FROM shot_histograms) WHERE c.count > 0 AND c.name <> ''), "
+    f"a AS (SELECT DISTINCT h.shot, h.model, t.name FROM shot_histograms h JOIN (SELECT {local('s')} AS shot, "
+    "lower(regexp_replace(regexp_extract(o, '_([\\s\\S]*)>', 1), '[0-9]+$', '')) AS name FROM media_triples "
+    "WHERE contains(p, 'hasVisual') OR contains(p, 'hasAural')) t ON h.shot = t.shot WHERE t.name <> ''), "
+    "n AS (SELECT model, name, count(*) FILTER (WHERE k = 3) AS b, count(*) FILTER (WHERE k = 1) AS x, "
+    "count(*) FILTER (WHERE k = 2) AS y FROM (SELECT shot, model, name, sum(k) AS k FROM "
+    "(SELECT *, 1 AS k FROM d UNION ALL SELECT *, 2 FROM a) GROUP BY ALL) GROUP BY ALL) "
+    "SELECT model, name AS object_name, b AS both_shots, x AS detected_only_shots, y AS annotated_only_shots, "
+    "b / nullif(b + x, 0) AS detection_precision, b / nullif(b + y, 0) AS detection_recall FROM n"
+)
 TERM_QUALITY_REPORT_SQL = (
     "SELECT rule, failed_rows FROM (SELECT "
     "count(*) FILTER (WHERE s = 'ERROR') AS error_row, "
@@ -432,6 +468,10 @@ ACTIVITY_SHOT_REPORT_SQL = (
     f"WHERE contains(p, 'hasActivity') AND {activity('o')} IS NOT NULL GROUP BY ALL ORDER BY shot_count DESC, activity"
 )
 ACTIVITY_OBJECT_REPORT_SQL = _activity_profile(FILE_TRIPLES, False) + " ORDER BY shot_count DESC, activity_term"
+REFRESH_TRIPLE_STORE_SQL = (
+    "SELECT s, p, o, bool_and(is_new) AS is_new FROM (SELECT s, p, o, false AS is_new FROM media_triples "
+    f"UNION ALL SELECT s, p, o, true FROM {FILE_TRIPLES}) WHERE NOT (s = 'ERROR' AND p = 'ERROR' AND o = 'ERROR') GROUP BY ALL"
+)
 STREAM_INGEST_LINES_SQL = INGEST_ANNOTATION_LINES_SQL
 STREAM_EVENT_OBJECT_FREQUENCIES_SQL = f"SELECT * FROM {_frequencies(FILE_TRIPLES)}"
 STREAM_ACTIVITY_SHOT_COUNTS_SQL = (

@@ -23,6 +23,7 @@ from reelgraph.operators import (
     owl,
     profile,
     quality,
+    rules,
 )
 from reelgraph.plans.outputs import materialize, output_dir
 from reelgraph.sources import sinks, tables
@@ -198,6 +199,16 @@ def activity_object_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activities.activity_object_bags(_tagged(spark, tables_dir), ("event",))
 
 
+def describe_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Axiom candidates of every activity of every event, from the objects perceived in its shots."""
+    by = ("event", "activity")
+    return mining.describe_events(activities.activity_object_counts(_tagged(spark, tables_dir), ("event",)), by)
+
+
+def mine_activity_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object sets that point to an activity, with support, confidence and lift."""
+    return rules.activity_rules(_triples(spark, tables_dir))
+
 
 # Lookups and activity profiles
 
@@ -281,6 +292,16 @@ def term_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.term_quality_report(_triples(spark, tables_dir))
 
 
+def unresolved_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects and behaviours that shots refer to but that lack a label or class, most used first."""
+    return quality.unresolved_terms(_triples(spark, tables_dir))
+
+
+def audit_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of each detector version and object name against the annotations."""
+    return quality.audit_detector(tables.shot_histograms(spark, tables_dir), _triples(spark, tables_dir))
+
+
 # OWL/XML export
 
 
