@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,10 +21,11 @@ from reelgraph.operators import activities, events, filters, mining, profile
 from reelgraph.plans.outputs import materialize, output_dir
 from reelgraph.sources import lines, sinks, tables
 
-REPORT_SCHEMA = "landed_date date, lines bigint, error_rows bigint"
+REPORT_SCHEMA = "landed_date date, lines bigint, error_rows bigint, batch string"
 # Landing dates that are parsed, written and committed together.
 DATES_AT_ONCE = 7
 TRIPLE_COLUMNS = ["line_id", "source", "line_no", "landed_at", "s", "p", "o"]
+TRIPLE_SCHEMA = "line_id bigint, source string, line_no bigint, landed_at timestamp, s string, p string, o string"
 
 
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +47,11 @@ def _tagged(spark: SparkSession, tables_dir: str, perceived_only: bool = False)
 def ingest_annotation_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every landed line into a triple table with line provenance and write it.
 
-    Landing dates are written a few at a time, and each batch is committed with its
-    number of lines and of ERROR rows. A rerun with the same out_dir leaves dates
-    alone whose committed number of lines still holds and redoes the others, so
-    every line_id ends up once, wherever the run before it stopped.
+    Landing dates are written a few at a time, each batch to a folder of its own,
+    and committed with their numbers of lines and of ERROR rows. A rerun with the
+    same out_dir leaves dates alone whose committed number of lines still holds and
+    writes the others anew. ingested_triples() reads each date's latest committed
+    batch, so every line_id is there once, wherever an earlier run stopped.
     """
     out = output_dir(spark, "triples", out_dir)
     landed = tables.annotation_lines(spark, tables_dir).withColumn("landed_date", F.to_date("landed_at"))
@@ -68,21 +71,35 @@ def ingest_annotation_lines(spark: SparkSession, tables_dir: str, out_dir: str |
             F.struct(F.count_if(F.col("landed_date") == d), F.count_if((F.col("landed_date") == d) & is_error)).alias(str(d))
             for d in some
         ]
-        written = parsed.observe(counts, *per_date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        written.partitionBy("landed_date").parquet(os.path.join(out, "triples"))
-        rows = [(d, *counts.get[str(d)]) for d in some]
+        batch = uuid.uuid4().hex
+        written = parsed.observe(counts, *per_date).write.partitionBy("landed_date")
+        written.parquet(os.path.join(out, "triples", f"batch={batch}"))
+        rows = [(d, *counts.get[str(d)], batch) for d in some]
         spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(out, "report"))
-    return spark.read.parquet(os.path.join(out, "triples")).select(*TRIPLE_COLUMNS)
+    return ingested_triples(spark, out)
+
+
+def ingested_triples(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The committed triples of an ingest folder, with line provenance."""
+    committed = F.broadcast(ingest_report(spark, out_dir).select("landed_date", "batch"))
+    schema = f"{TRIPLE_SCHEMA}, batch string, landed_date date"
+    # A missing folder means that no line has landed yet.
+    try:
+        written = spark.read.schema(schema).parquet(os.path.join(out_dir, "triples"))
+    except AnalysisException:
+        written = spark.createDataFrame([], schema)
+    return written.join(committed, ["landed_date", "batch"], "left_semi").select(*TRIPLE_COLUMNS)
 
 
 def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The lines and error rows of each ingested landing date: (landed_date, lines, error_rows)."""
+    """Each ingested landing date with its lines, error rows and the batch that holds them."""
     try:
         commits = spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(out_dir, "report"))
     except AnalysisException:
         return spark.createDataFrame([], REPORT_SCHEMA)
     # A date that was redone after more lines landed has its latest, largest count.
-    return commits.groupBy("landed_date").agg(F.max("lines").alias("lines"), F.max_by("error_rows", "lines").alias("error_rows"))
+    latest = F.max(F.struct("lines", "error_rows", "batch")).alias("latest")
+    return commits.groupBy("landed_date").agg(latest).select("landed_date", "latest.*")
 
 
 def count_shots_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """A table kept as numbered versions with commit markers, for restartable jobs.
 
-Layout below ``path``: ``data/v=N`` holds version N (Parquet) and
-``commits/v=N`` a one-row JSON marker written only after the data. Readers
-see the highest committed version, so a job stopped between the two writes
-simply redoes version N, overwriting the partial folder: nothing is lost and
-nothing counts twice. Versions are never modified after their commit.
+Layout below ``path``: each attempt at version N writes its Parquet files to a new
+folder below ``data``, and then a one-row JSON marker with that folder's name to
+``commits/v=N``. Readers see committed folders only, so a job stopped between the
+two writes simply redoes version N: nothing is lost and nothing counts twice.
+Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ class VersionedTable:
         self.path = path
         self.schema = schema
 
-    def _data(self, version: int) -> str:
-        return os.path.join(self.path, "data", f"v={version}")
+    def _data(self, folder: str) -> str:
+        return os.path.join(self.path, "data", folder)
 
     def _commit(self, version: int) -> str:
         return os.path.join(self.path, "commits", f"v={version}")
@@ -38,18 +39,20 @@ class VersionedTable:
             return None
         if before is not None:
             commits = commits.filter(F.col("v") < before)
-        row = commits.orderBy(F.col("v").desc()).limit(1).collect()
+        row = commits.orderBy(F.col("v").desc(), "folder").limit(1).collect()
         return row[0].asDict() if row else None
 
     def read(self, version: int | None) -> DataFrame:
         """Version ``version``; an empty table for None (nothing committed yet)."""
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._data(version))
+        marker = self.spark.read.schema("folder string").json(self._commit(version)).orderBy("folder").first()
+        return self.spark.read.schema(self.schema).parquet(self._data(marker["folder"]))
 
     def write(self, version: int, df: DataFrame, **marker) -> None:
-        """Write version ``version`` (replacing any partial attempt), then commit it."""
-        df.write.mode("overwrite").parquet(self._data(version))
+        """Write version ``version``, then commit it. Repeated attempts must hold the same rows."""
+        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(self._data(folder))
         # The version number is the folder name (partition column v), not a field.
-        row = {"committed": "yes", **{k: ("" if v is None else str(v)) for k, v in marker.items()}}
-        self.spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(self._commit(version))
+        row = {"folder": folder, **{k: ("" if v is None else str(v)) for k, v in marker.items()}}
+        self.spark.createDataFrame([row]).coalesce(1).write.mode("append").json(self._commit(version))

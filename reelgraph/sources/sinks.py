@@ -25,12 +25,12 @@ def render_tuples(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.select(tuple_line(*[_as_text(df, c) for c in cols]).alias("line"))
 
 
-def write_text(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite",
+def write_text(df: DataFrame, path: str, single_file: bool = False, mode: str = "error",
                partition_by: list[str] | None = None) -> None:
     """Write a one-string-column DataFrame (plus partition columns) as a text folder.
 
     single_file=True funnels all rows through one writer task; leave it off for
-    large outputs.
+    large outputs. An existing folder is an error unless mode says otherwise.
     """
     data_cols = [c for c in df.columns if c not in (partition_by or [])]
     if len(data_cols) != 1:
@@ -42,7 +42,7 @@ def write_text(df: DataFrame, path: str, single_file: bool = False, mode: str =
     writer.text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "error",
                 partition_by: list[str] | None = None) -> None:
     """Write a DataFrame as a Parquet table."""
     writer = df.write.mode(mode)

@@ -9,7 +9,7 @@ nothing is dropped for lateness.
 Aggregating jobs keep their running counts in Spark's state store and emit
 the complete (small: keys are events x object names, or activities) result
 after each micro-batch into a versioned table, written by batch id. A batch
-replayed after a failure overwrites its own version, so the sink is
+replayed after a failure writes its own version anew, so the sink is
 idempotent and the result exactly-once.
 """
 
