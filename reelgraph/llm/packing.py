@@ -30,28 +30,57 @@ NEARLY_FULL = 0.005
 # Emptiest sequences that a node passes on; the others are final as they are.
 PASSED_ON = 512
 BATCH_BYTES = 8_000_000
+# Words encoded in one call.
+LINE_WORDS = 200
 # Marks that often end a word.
-ENDINGS = ".,;:!?"
+ENDINGS = ".,;:!?*#$%&)"
 
 
 class WordEncoder(Encoder):
     """Ids of single words as bytes. Forms that differ only in case or in marks at their end share their work."""
 
     def __init__(self, path: str) -> None:
+        from tokenizers.pre_tokenizers import ByteLevel
+
         super().__init__(path, lambda found: np.array(found.ids, "<u4").tobytes())
         before, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = before.normalize_str if before else str
+        # Some letters turn into a letter and a mark, which the tokenizer joins with what follows.
+        self.is_letter = functools.cache(lambda char: char.isalpha() and normal(char).isalpha())
         self.ignores_case = before is not None and before.normalize_str("Ab") == "ab"
-        pieces = [piece for piece, _ in split.pre_tokenize_str("ab.,")] if split else []
-        self.splits_endings = pieces == ["ab", ".,"]
+        pieces = [piece for piece, _ in split.pre_tokenize_str("ab" + ENDINGS)] if split else []
+        self.splits_endings = pieces == ["ab", ENDINGS]
+        # Which ids end a part of a text. None count unless every part is sure to end in one.
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def parts(self, word: str) -> tuple[str, str]:
         """The form of a word that is encoded, and the marks that follow it."""
-        if not word.isascii():
-            return word, ""
-        if self.ignores_case:
+        if self.ignores_case and word.isascii():
             word = word.lower()
         stem = word.rstrip(ENDINGS) if self.splits_endings else word
-        return (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, "")
+        return (stem, word[len(stem) :]) if self.is_letter(stem[-1:]) else (word, "")
+
+    def encoded(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Words of letters are encoded a line at a time, which costs less than one by one."""
+        others = [word for word in pieces if not word.isalpha()]
+        letters = [word for word in pieces if word.isalpha()]
+        lines = [letters[i : i + LINE_WORDS] for i in range(0, len(letters), LINE_WORDS)]
+        found = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, found, strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
+            # With as many parts as words, each word is one part.
+            if len(ends) != len(line):
+                others += line
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(line, ends.tolist(), strict=True):
+                yield word, data[start:end]
+                start = end
+        yield from super().encoded(others)
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word."""

@@ -42,11 +42,14 @@ class Encoder:
             self.known = {}
         new = [p for p in pieces if p not in self.known]
         for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, map(self.value, found), strict=True))
+            self.known.update(self.encoded(new[start : start + 10_000]))
         return self.known
 
+    def encoded(self, pieces: list[str]) -> Iterator[tuple[str, object]]:
+        """Each piece with what it encodes to, in any order."""
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return zip(pieces, map(self.value, found), strict=True)
+
 
 @functools.cache
 def length_encoder(path: str) -> Encoder:

@@ -322,3 +322,12 @@ def test_pages_read_as_laid_out(spark):
     assert html_text.render(deep) == "deep"
     table = spark.createDataFrame([(1, None, "u"), (2, "<p>x", "u"), (2, "<p>x", "u")], "page_id long, html string, text string")
     assert by_id(html_text.extract_text(table).collect()) == [(1, None), (2, "x"), (2, "x")]
+
+
+def test_words_encode_as_the_tokenizer_has_them():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up words with letters that change when normalized, marks at their ends and a control string.
+    words = ["Ab", "ab.", "\u0130!", "\u0915\u093c.", "\u0958.", "\u03a3;", "don't.", "x'.", "a<|endoftext|>.", "***", "b)*", "\ud55c.", "A" * 5_000]
+    words += [f"{a}{b}" for a in ("gr\u00fcn", "Ete", "\u00df") for b in ("", "$$$", "7", ",", "\u0307")]
+    whole = encoder.tokenizer.encode_batch(words, add_special_tokens=False)
+    assert encoder.encode(words) == [np.array(found.ids, "<u4").tobytes() for found in whole]
