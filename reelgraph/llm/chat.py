@@ -115,7 +115,12 @@ def format_chats(conversations: DataFrame, budget: int = BUDGET, tokens=estimate
     placed = placed.withColumn("window", F.floor(F.col("before") / cell))
     span_end = F.max(F.col("before") + F.col("tokens")).over(Window.partitionBy("conv_id", "window"))
     placed = placed.withColumn("end", span_end).withColumn("next", F.floor(F.col("end") / cell))
-    again = placed.where((F.col("end") - F.col("before") <= history) & ~((F.col("place") == 0) & (F.col("role") == "system")))
+    # A conversation that ends inside a cell has no later window, and its turns must not come before themselves.
+    again = placed.where(
+        (F.col("next") > F.col("window"))
+        & (F.col("end") - F.col("before") <= history)
+        & ~((F.col("place") == 0) & (F.col("role") == "system"))
+    )
 
     own = placed.select("conv_id", "window", F.lit(2).alias("kind"), "before", "place", "role", "text", "tokens")
     repeated = again.select("conv_id", F.col("next").alias("window"), F.lit(1).alias("kind"), "before", "place", "role", "text", "tokens")

@@ -130,6 +130,18 @@ def test_chats_read_back_from_their_windows(spark):
     assert chat.chat_digests(chat.format_chats(turns.limit(0))).count() == 0
 
 
+def test_last_window_holds_each_of_its_turns_once(spark):
+    # Made-up turns: a conversation of one window, and one of several that ends inside a cell.
+    rows = [(1, i, "assistant" if i % 2 else "user", f"t{i}.") for i in range(3)]
+    rows += [(2, i, "assistant" if i % 2 else "user", f"t{i}." + "word " * 60) for i in range(40)]
+    windows = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [r["n_context"] for r in windows if r["conv_id"] == 1] == [0]
+    assert sum(r["conv_id"] == 2 and r["n_context"] > 0 for r in windows) > 1
+    for r in windows:
+        turns = re.findall(r"t\d+\.", r["text"])
+        assert len(turns) == len(set(turns))
+
+
 def brute_quality(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
