@@ -27,6 +27,8 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style title textarea xmp iframe noembed noframes".split())
 UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object video audio canvas svg math select".split())
+# What can stand in a head. Anything else ends it, since its end tag and the body's start tag may be left out.
+IN_HEAD = set("head base basefont bgsound link meta title style script noscript noframes template".split())
 # Elements with a line of their own, and those of them with a blank line around.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | set("html body address article aside center dd details dialog div dt fieldset figcaption footer form header hr legend li main menu nav search section summary caption".split())
@@ -78,9 +80,14 @@ def parse(page: str) -> Node:
             if open_[i].tag in barrier:
                 return
 
+    def add_text(text: str) -> None:
+        if open_[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            open_.pop()
+        open_[-1].children.append(text)
+
     while match := next_tag():
         if match.start() > at:
-            open_[-1].children.append(html.unescape(page[at : match.start()]))
+            add_text(html.unescape(page[at : match.start()]))
         at = match.end()
         slash, name, attributes = match.groups()
         if not name:
@@ -93,6 +100,8 @@ def parse(page: str) -> Node:
             close(*ENDS[tag])
         if tag == "html":
             continue
+        if open_[-1].tag == "head" and tag not in IN_HEAD:
+            open_.pop()
         node = Node(tag, attributes)
         open_[-1].children.append(node)
         if tag in RAW:
@@ -103,7 +112,7 @@ def parse(page: str) -> Node:
         if tag not in VOID and len(open_) < MAX_DEPTH:
             open_.append(node)
     # What follows the last whole tag is text, up to a comment that never ends.
-    open_[-1].children.append(html.unescape(page[at:].split("<!--")[0]))
+    add_text(html.unescape(page[at:].split("<!--")[0]))
     return root
 
 

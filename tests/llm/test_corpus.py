@@ -323,6 +323,8 @@ PAGES = {
     "<table><tr><th>Name<th>No<tr><td>long name<td>3</table>end": "Name       No\nlong name  3\n\nend",
     "<pre>a\n  b</pre>&lt;x&gt; &amp;": "a\n  b\n\n<x> &",
     "a < b <!-- never closed": "a < b",
+    "<html><head>\n<title>t</title><meta charset=utf-8><p>text<p>more": "text\n\nmore",
+    "<head><style>p {}</style> loose <b>text</b>": "loose text",
     "": "",
 }
 
