@@ -325,6 +325,14 @@ PAGES = {
     "a < b <!-- never closed": "a < b",
     "<html><head>\n<title>t</title><meta charset=utf-8><p>text<p>more": "text\n\nmore",
     "<head><style>p {}</style> loose <b>text</b>": "loose text",
+    "<div title='A hidden gem'>a</div><div data-x='display:none' class=hidden>b</div><div HIDDEN=''>c</div>": "a\nb",
+    "<p style='background: url(a;display:none)'>a<p style='color: red; DISPLAY : none !important'>b": "a",
+    "<div style='visibility: hidden'>a<b style='visibility: visible'>b</b></div><div hidden style='display: block'>c</div>": "b\nc",
+    "so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x = 1</annotation></semantics></math> holds": "so x=1 holds",
+    "<svg><title>t</title><defs/><g> <path d='M0'/><text x=1>Jan</text><text>Feb <tspan>2</tspan></text></g></svg>end": "Jan\nFeb 2\nend",
+    "<svg><path d='M0'><p>text": "text",
+    "In <select><option>a<option selected>b</select>, <select><option disabled>c<option>d</select>.": "In b, d.",
+    "<select multiple><optgroup label=g><option>a<option label=b>x</select>end": "g\na\nb\nend",
     "": "",
 }
 
