@@ -2,29 +2,29 @@
 
 Each document's histograms of character classes and of common words are held
 against those of whole languages by Jensen-Shannon distance. A text near none of
-them is rejected. Short texts vary too much to be judged this way, so a histogram
+them is rejected. The languages and their common words come from the documents
+themselves; those in a language with too little text aren't judged this way. Short texts vary too much to be judged this way, so a histogram
 with few entries has no say.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.llm.common import let, saved, words
 
-# Frequent words by language.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "that", "is", "was", "for", "it", "with", "as"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "auf", "ist"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "une", "que", "est", "pour"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"],
-}
+# How many of a language's most frequent words are compared.
+COMMON_WORDS = 12
+# With fewer words a language's shares are too uncertain to judge others by.
+MIN_REFERENCE_WORDS = 5_000
+# Language codes that name no language.
+UNKNOWN = ("", "und")
 # Character classes, removed one after the other; what is left forms a last class.
 CLASSES = (r"\p{Ll}+", r"\s+", r"\p{Lu}+", r"[.,;:?'()\-]+", r"\p{N}+", r"\p{L}+")
 
-BINS = sorted(set().union(*COMMON_WORDS.values()))
-
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Below so many characters or words a histogram says too little.
@@ -71,27 +71,48 @@ def class_counts(text: Column, classes: tuple[str, ...] = CLASSES) -> Column:
     )
 
 
-def common_word_counts(found: Column) -> Column:
-    """How often each word of BINS occurs in the array found, all other words last."""
-    common = F.filter(found, lambda w: F.lower(w).isin(BINS))
-    line = F.concat(F.lit(" "), F.lower(F.array_join(common, "  ")), F.lit(" "))
-    start = F.struct(line.alias("line"), F.array().cast("array<int>").alias("counts"), F.size(found).alias("others"))
+def common_word_counts(found: Column, common: list[str]) -> Column:
+    """How often each of the common words occurs in the array found, as a map of those that do."""
+
+    def counts(present: Column) -> Column:
+        line = F.concat(F.lit(" "), F.array_join(present, "  "), F.lit(" "))
+        return let(line, lambda line: let(F.array_distinct(present), lambda each: F.map_from_arrays(each, F.transform(each, times(line)))))
+
+    def times(line: Column):
+        """Remove a word from the line; the loss in length tells how often it stood there."""
+        rest = lambda word: F.replace(line, F.concat(F.lit(" "), word, F.lit(" ")), F.lit(""))
+        return lambda word: ((F.length(line) - F.length(rest(word))) / (F.length(word) + 2)).cast("int")
 
-    def take(state: Column, word: Column) -> Column:
-        """Remove one word from the line; the loss in length tells how often it stood there."""
+    return let(F.filter(F.transform(found, lambda w: F.lower(w)), lambda w: w.isin(common)), counts)
 
-        def next_state(rest: Column) -> Column:
-            n = ((F.length(state["line"]) - F.length(rest)) / (F.length(word) + 2)).cast("int")
-            return F.struct(
-                rest.alias("line"), F.array_append(state["counts"], n).alias("counts"), (state["others"] - n).alias("others")
-            )
 
-        return let(F.replace(state["line"], F.concat(F.lit(" "), word, F.lit(" ")), F.lit("")), next_state)
+def word_references(docs: DataFrame) -> dict[str, dict[str, float]]:
+    """The most frequent words of each language with enough text, and their shares of all its words.
+
+    The driver receives COMMON_WORDS rows for each language at most.
+    """
+    known = docs.where(F.col("lang").isNotNull() & ~F.col("lang").isin(*UNKNOWN))
+    counts = known.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    # Signs and numbers belong to no language; they only count towards the total.
+    word = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.lower("word")).alias("word")
+    counts = saved(counts.select("lang", word, "n").groupBy("lang", "word").agg(F.sum("n").alias("n")), "quality-words")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_REFERENCE_WORDS)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = counts.where("word is not null").withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    references: dict[str, dict[str, float]] = {row["lang"]: {} for row in totals.collect()}
+    for row in top.join(totals, "lang").orderBy("lang", "rank").collect():
+        references[row["lang"]][row["word"]] = row["n"] / row["total"]
+    return references
+
 
-    return F.aggregate(F.lit(BINS), start, take, lambda s: F.array_append(s["counts"], s["others"]))
+def tells_words_apart(shares: dict[str, float]) -> bool:
+    """Whether a text without any of a language's common words lies beyond the limit from it."""
+    others = 1 - sum(shares.values())
+    half = others * math.log2(2 * others / (1 + others)) if others > 0 else 0
+    return math.sqrt((math.log2(2 / (1 + others)) + half + 1 - others) / 2) > MAX_WORD_DISTANCE
 
 
-def measured(docs: DataFrame, keep: list[str]) -> DataFrame:
+def measured(docs: DataFrame, keep: list[str], common: list[str]) -> DataFrame:
     """Counts and histograms of each document, with the columns to keep as struct doc."""
     rows = docs.select(F.struct(*keep).alias("doc"), "lang", F.coalesce("text", F.lit("")).alias("text"))
     # A line counts as repeated if it has a word and equals an earlier one.
@@ -106,34 +127,18 @@ def measured(docs: DataFrame, keep: list[str]) -> DataFrame:
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.length("text").alias("n_chars"),
         class_counts(F.col("text")).alias("classes"),
-        common_word_counts(F.col("words")).alias("common"),
+        common_word_counts(F.col("words"), common).alias("common"),
     )
 
 
-def language_references(found: DataFrame) -> list[dict[str, list[float]]]:
-    """Both histograms as shares over all documents of each language that COMMON_WORDS names.
-
-    The driver receives one row for each of these languages and bins at most.
-    """
-    bins = F.concat("classes", "common")
-    counts = (
-        found.where(F.col("lang").isin(list(COMMON_WORDS)))
-        .select("lang", F.posexplode(bins).alias("bin", "n"))
-        .groupBy("lang", "bin")
-        .agg(F.sum("n").alias("n"))
-        .orderBy("lang", "bin")
-        .collect()
-    )
-    references = []
-    for language in dict.fromkeys(row["lang"] for row in counts):
-        ordered = [row["n"] for row in counts if row["lang"] == language]
-        cut = len(CLASSES) + 1
-        parts = {"classes": ordered[:cut], "common": ordered[cut:]}
-        references.append({kind: [n / max(1, sum(part)) for n in part] for kind, part in parts.items()})
-    return references
+def class_references(found: DataFrame, languages: list[str]) -> list[list[float]]:
+    """The shares of the character classes over all documents of each language."""
+    sums = [F.sum(F.col("classes")[i]).alias(f"class{i}") for i in range(len(CLASSES) + 1)]
+    rows = found.where(F.col("lang").isin(languages)).groupBy("lang").agg(*sums).orderBy("lang").collect()
+    return [[n / max(1, sum(row[1:])) for n in row[1:]] for row in rows]
 
 
-def divergence(counts: Column, shares: list[float]) -> Column:
+def divergence(counts: Column, shares: Column) -> Column:
     """Jensen-Shannon distance, 0 to 1, between a histogram and reference shares."""
 
     def half(p: Column, q: Column) -> Column:
@@ -141,27 +146,46 @@ def divergence(counts: Column, shares: list[float]) -> Column:
 
     total = F.greatest(F.aggregate(counts, F.lit(0), lambda a, b: a + b), F.lit(1))
     terms = let(
-        total, lambda n: F.zip_with(counts, F.lit(shares), lambda c, q: let(c / n, lambda p: half(p, q) + half(q, p)))
+        total, lambda n: F.zip_with(counts, shares, lambda c, q: let(c / n, lambda p: half(p, q) + half(q, p)))
     )
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
+def nearest_words(references: list[dict[str, float]]) -> Column:
+    """Distance of a document's common words to the nearest language, each compared by its own words and all others."""
+
+    def distance(reference: Column) -> Column:
+        counts = F.transform(reference["words"], lambda w: F.coalesce(F.try_element_at("common", w), F.lit(0)))
+        others = lambda c: F.col("n_words").cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b)
+        return divergence(let(counts, lambda c: F.concat(c, F.array(others(c)))), reference["shares"])
+
+    known = [
+        F.struct(F.lit([*shares]).alias("words"), F.lit([*shares.values(), 1 - sum(shares.values())]).alias("shares"))
+        for shares in references
+    ]
+    return F.array_min(F.transform(F.array(*known), distance)) if known else F.lit(None).cast("double")
+
+
 def judged(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Each document's counts, distances to the nearest language and verdict, with struct doc.
 
     The counts are written once, since references need all documents before any
     can be judged. Null texts count as empty and fail, as all texts under
-    MIN_WORDS do. Without a document in a known language only the word and repeat
-    rules decide. Repeated rows are judged alike.
+    MIN_WORDS do. A distance is null, and only the other rules decide, where the
+    document's language has no reference for it. Documents that name no language
+    are held against all. Repeated rows are judged alike.
     """
-    found = saved(measured(docs, keep), "quality")
-    references = language_references(found)
+    by_language = word_references(docs)
+    telling = {language: shares for language, shares in by_language.items() if tells_words_apart(shares)}
+    found = saved(measured(docs, keep, sorted(set().union(*telling.values()))), "quality")
+    classes = [F.lit(shares) for shares in class_references(found, [*by_language])]
+    nearest_class = F.array_min(F.transform(F.array(*classes), lambda s: divergence(F.col("classes"), s))) if classes else F.lit(None).cast("double")
 
-    def nearest(kind: str) -> Column:
-        distances = [divergence(F.col(kind), reference[kind]) for reference in references]
-        return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    def applies(languages: dict[str, dict[str, float]]) -> Column:
+        return F.coalesce(F.col("lang"), F.lit("")).isin(*UNKNOWN, *languages)
 
-    found = found.withColumn("class_distance", nearest("classes")).withColumn("word_distance", nearest("common"))
+    found = found.withColumn("class_distance", F.when(applies(by_language), nearest_class))
+    found = found.withColumn("word_distance", F.when(applies(telling), nearest_words([*telling.values()])))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     far = ((F.col("n_chars") >= MIN_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (
         (F.col("n_words") >= MIN_HISTOGRAM_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)

@@ -172,6 +172,18 @@ def test_quality_rules_keep_prose_and_drop_symbols(docs):
     assert judged > 0.9
 
 
+def test_clean_text_of_any_language_is_kept(spark, docs):
+    # Made-up prose: Polish function words between invented ones, many texts labelled pl and one in a language of its own.
+    rng = np.random.default_rng(5)
+    common, rare = "i w na z do nie to jest o po za od".split(), [f"{a}{b}{c}" for a in "kmprst" for b in ("owa", "era", "ile") for c in ("nik", "ska", "cie", "ty")]
+    prose = lambda: " ".join(str(rng.choice(common if rng.random() < 0.35 else rare)) for _ in range(300))
+    rows = [(-i, prose(), "pl" if i < 40 else "xx") for i in range(1, 41)]
+    found = quality.quality_report(docs.select("doc_id", "text", "lang").union(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    found = {r["doc_id"]: r for r in found.where("doc_id < 0").collect()}
+    assert all(r["kept"] for r in found.values())
+    assert found[-1]["word_distance"] is not None and found[-40]["word_distance"] is None
+
+
 def test_language_of_held_out_documents(docs, odd, empty):
     found = language.predict_languages(docs).join(docs, "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.9
