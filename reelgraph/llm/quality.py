@@ -3,8 +3,10 @@
 Each document's histograms of character classes and of common words are held
 against those of whole languages by Jensen-Shannon distance. A text near none of
 them is rejected. The languages and their common words come from the documents
-themselves; those in a language with too little text aren't judged this way. Short texts vary too much to be judged this way, so a histogram
-with few entries has no say.
+themselves; those in a language with too little text aren't judged this way. The
+fewer words a text has, the farther chance alone takes it from its language, so the
+limit for common words widens as texts get shorter. Texts of few characters aren't
+compared by character classes.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ CLASSES = (r"\p{Ll}+", r"\s+", r"\p{Lu}+", r"[.,;:?'()\-]+", r"\p{N}+", r"\p{L}+
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Below so many characters or words a histogram says too little.
+# Below so many characters their histogram says too little.
 MIN_CHARS = 400
-MIN_HISTOGRAM_WORDS = 200
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.25
+# Divided by a text's words: the squared distance to expect between a random sample of so many words and its source.
+# It is the mean of chi-squared, one for each common word, over 8 ln 2.
+WORD_NOISE = COMMON_WORDS / (8 * math.log(2))
 
 
 def repeated_words(found: Column) -> Column:
@@ -188,7 +192,7 @@ def judged(docs: DataFrame, keep: list[str]) -> DataFrame:
     found = found.withColumn("word_distance", F.when(applies(telling), nearest_words([*telling.values()])))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     far = ((F.col("n_chars") >= MIN_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (
-        (F.col("n_words") >= MIN_HISTOGRAM_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)
+        F.pow("word_distance", F.lit(2)) > MAX_WORD_DISTANCE**2 + WORD_NOISE / F.greatest("n_words", F.lit(1))
     )
     return found.withColumn("base_failed", failed).withColumn("kept", ~(failed | F.coalesce(far, F.lit(False))))
 

@@ -184,6 +184,13 @@ def test_clean_text_of_any_language_is_kept(spark, docs):
     assert found[-1]["word_distance"] is not None and found[-40]["word_distance"] is None
 
 
+def test_short_lists_of_words_are_dropped(spark, docs):
+    # Made-up menu-like lists: 150 different words, none of them common.
+    rows = [(-i, " ".join(f"{a}{b}{c}" for a in "kmprs" for b in ("ettle", "arden", "icket", "umber", "older") for c in ("s", "y", "er", "ing", "ful", "man")), lang) for i, lang in ((1, "en"), (2, None))]
+    found = quality.quality_report(docs.select("doc_id", "text", "lang").union(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert [(r["n_words"], r["base_failed"], r["kept"]) for r in found.where("doc_id < 0").collect()] == [(150, False, False)] * 2
+
+
 def test_language_of_held_out_documents(docs, odd, empty):
     found = language.predict_languages(docs).join(docs, "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.9
