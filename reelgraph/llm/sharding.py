@@ -78,21 +78,20 @@ def with_slots(rows: DataFrame, key: str) -> DataFrame:
 
 
 def place_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """Shard and slot of each document, and its shard after one more is added in a new region.
+    """Shard and slot of each document, and its shard with one shard more, as even_layout places it.
 
     The law is `key`: only doc_id and the layout decide. Null texts have no bytes,
     and repeated rows share a shard but not a slot.
     """
     text = F.coalesce("text", F.lit(""))
     layout = even_layout(shards)
-    grown = [*layout, ("added", "added", shards, 1.0)]
     placed = docs.select(
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         shard_of(F.col("doc_id"), layout).alias("shard"),
-        shard_of(F.col("doc_id"), grown).alias("grown_shard"),
+        shard_of(F.col("doc_id"), even_layout(shards + 1)).alias("grown_shard"),
     )
     return with_slots(placed, "doc_id")
 

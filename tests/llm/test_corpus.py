@@ -279,6 +279,11 @@ def test_shards_grow_without_moving_rows_between_old_ones(odd, docs, empty):
     assert sharding.place_documents(empty).count() == 0
 
 
+def test_grown_shard_is_where_one_shard_more_puts_a_document(docs):
+    grown = sharding.place_documents(docs).select("doc_id", "grown_shard").collect()
+    assert by_id(grown) == by_id(sharding.place_documents(docs, 25).select("doc_id", "shard").collect())
+
+
 def test_weights_set_shares_and_confine_movement(spark):
     keys = spark.range(40_000)
     layout = [("r1", "a", 0, 1.0), ("r1", "a", 1, 3.0), ("r1", "b", 2, 2.0), ("r2", "c", 3, 2.0), ("r2", "c", 4, 0.0)]
