@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import html_text, language, mixing, packing, quality, search, sharding, simhash, tokens
+from reelgraph.llm import alignment, html_text, language, mixing, packing, quality, quality_model, search, sharding, simhash, tokens
 from reelgraph.llm.common import read, saved
 
 
@@ -72,3 +72,14 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document a mix of sources by weight takes."""
     return mixing.mix_report(read(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from the labelled ones."""
+    return quality_model.score_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.alignment_report(read(spark, sf_dir, "documents"), *files)
