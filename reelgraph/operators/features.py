@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
 from reelgraph.operators.filters import is_perceived
-from reelgraph.session import shared_dir
+from reelgraph.operators.shared import numbered
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
 SHOT_COLUMN = "VideoShotID"
@@ -31,18 +31,8 @@ def shot_names(triples: DataFrame, by: Sequence[str] = (), vocab: Vocabulary = D
 
 
 def numbered_names(names: DataFrame) -> DataFrame:
-    """(slot, name): the distinct names in ascending order, numbered from 0 without gaps.
-
-    The sort is spread over tasks. Each sorted part is counted and then starts
-    where the one before it ends, so no task and no driver sees all names.
-    """
-    shared_dir(names.sparkSession)
-    placed = names.select("name").distinct().orderBy("name")
-    placed = placed.select("name", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")).checkpoint()
-    parts = placed.groupBy("part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
-    return placed.join(starts, "part").select((F.col("at") + F.col("shift")).alias("slot"), "name")
+    """(slot, name): the distinct names in ascending order, numbered from 0 without gaps."""
+    return numbered(names.select("name").distinct(), ["name"], "slot").select("slot", "name")
 
 
 def sparse_one_hot(pairs: DataFrame, slots: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,6 @@
-"""One count table for both sides of a self-join, so the input is read once.
+"""Building blocks of several operators: shared count tables and distributed numbering.
+
+One count table serves both sides of a self-join, so the input is read once.
 
 A job that joins two selections of the same rows would scan them twice.
 Instead each row is counted once into a table of (keys, own count, other
@@ -10,10 +12,27 @@ so Spark computes the table once and reuses its shuffle for the second side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgraph.session import shared_dir
+
 
 def side(own: str, other: str) -> Column:
     """Rows of one side of a shared count table: its own count is positive, the other is named too."""
     return (F.col(own) > 0) & (F.col(other) >= 0)
+
+
+def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """rows with a column of this name that numbers them from 0 without gaps in ascending order.
+
+    The sort is spread over tasks. Each sorted part is counted and then starts
+    where the one before it ends, so no task and no driver sees all rows.
+    """
+    shared_dir(rows.sparkSession)
+    placed = rows.orderBy(*order).select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__at"))
+    placed = placed.checkpoint()
+    parts = placed.groupBy("__part").agg(F.count("*").alias("n"), F.min("__at").alias("first"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select("__part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("__shift"))
+    return placed.join(F.broadcast(shifts), "__part").select(*rows.columns, (F.col("__at") + F.col("__shift")).alias(name))

@@ -24,6 +24,9 @@ from reelgraph.operators import (
     profile,
     quality,
     rules,
+    scenes,
+    similar,
+    spellings,
 )
 from reelgraph.plans.outputs import materialize, output_dir
 from reelgraph.sources import sinks, tables
@@ -210,6 +213,22 @@ def mine_activity_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.activity_rules(_triples(spark, tables_dir))
 
 
+def activity_scenes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of neighbouring shots of a video with the same activity: their first and last shot and their length."""
+    found = scenes.activity_scenes(_triples(spark, tables_dir))
+    return found.select("video", "activity", "first_shot", "last_shot", "shots")
+
+
+def similar_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of shots that share at least four fifths of their objects, such as retakes."""
+    return similar.similar_shots(_triples(spark, tables_dir))
+
+
+def resolve_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of labels that are probably spellings of one name, with the number of terms that carry each."""
+    return spellings.similar_labels(_triples(spark, tables_dir))
+
+
 # Lookups and activity profiles
 
 
