@@ -11,9 +11,10 @@ The kept high-water mark is the newest landed_at that was read. Lines may still
 land with that same timestamp, so the ids taken at it are kept as well, and the
 next run reads from the mark on without them.
 
-State, result and change sets are versioned tables (``VersionedTable``): a
-run that stops part-way is redone from the last committed version, so no
-line is counted twice and none is lost.
+A run first writes its counts, ids and changes, and then commits the result
+together with the names of their folders. A run that stops part-way leaves
+folders that no commit names. The next one starts from the last commit, whatever
+has landed since, so no line is counted twice and none is lost.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def default_work_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 class EventAxiomUpsert:
-    """The state of the upsert job in ``work_dir``: counts, ids at the mark, result and change sets by version."""
+    """The state of the upsert job in ``work_dir``: counts, ids at the mark, result and change sets."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
@@ -89,15 +90,17 @@ class EventAxiomUpsert:
         self.result = VersionedTable(spark, os.path.join(work_dir, "result"), RESULT_SCHEMA)
         self.changes = VersionedTable(spark, os.path.join(work_dir, "changes"), CHANGES_SCHEMA)
 
-    def _last(self) -> tuple[int | None, str | None]:
-        commit = self.result.last_commit()
-        if commit is None:
-            return None, None
-        return int(commit["v"]), commit.get("watermark") or None
+    def last_commit(self) -> dict:
+        """Version, high-water mark and folders of the last committed run; empty before the first."""
+        return self.result.last_commit() or {}
 
     def current(self) -> DataFrame:
         """The result table after the last committed run."""
-        return self.result.read(self._last()[0])
+        return self.result.read_attempt(self.last_commit().get("folder"))
+
+    def last_changes(self) -> DataFrame:
+        """What the last committed run changed."""
+        return self.changes.read_attempt(self.last_commit().get("changes"))
 
     def run(self, landed: DataFrame, ranges: DataFrame, until: str | None = None) -> DataFrame:
         """Take the lines landed after the last run (and not after ``until``), update, and return the table.
@@ -105,32 +108,31 @@ class EventAxiomUpsert:
         ``until`` and the kept high-water mark are timestamps written as text
         in the session time zone.
         """
-        version, mark = self._last()
+        last = self.last_commit()
         new = landed
-        if mark:
-            new = new.filter(F.col("landed_at") >= F.lit(mark).cast("timestamp"))
-            new = new.join(self.taken.read(version), "line_id", "left_anti")
+        if last:
+            new = new.filter(F.col("landed_at") >= F.lit(last["watermark"]).cast("timestamp"))
+            new = new.join(self.taken.read_attempt(last["taken"]), "line_id", "left_anti")
         if until is not None:
             new = new.filter(F.col("landed_at") <= F.lit(until).cast("timestamp"))
         newest = new.agg(F.date_format(F.max("landed_at"), TS_FORMAT)).first()[0]
         if newest is None:
             return self.current()
-        next_version = 0 if version is None else version + 1
+        version = int(last["v"]) + 1 if last else 0
 
+        # Files are listed when a table is opened, so landed holds the same lines throughout.
         at_mark = landed.filter(F.col("landed_at") == F.lit(newest).cast("timestamp")).select("line_id")
-        self.taken.write(next_version, at_mark, watermark=newest)
-        counts = merge_counts(self.counts.read(version), event_counts(new, ranges))
-        self.counts.write(next_version, counts, watermark=newest)
-        counts = self.counts.read(next_version)
-
+        taken = self.taken.write_attempt(version, at_mark)
+        before = self.counts.read_attempt(last.get("counts"))
+        kept = self.counts.write_attempt(version, merge_counts(before, event_counts(new, ranges)))
+        counts = self.counts.read_attempt(kept)
         changed_events = counts.filter("touched").select("event").distinct()
         fresh = mining.describe_events(counts.join(changed_events, "event", "left_semi"), ("event",))
-        old_result = self.result.read(version)
-        changes = axiom_changes(old_result, fresh, changed_events)
-        self.changes.write(next_version, changes, watermark=newest)
-        self.result.write(next_version, apply_changes(old_result, self.changes.read(next_version)),
-                          watermark=newest)
-        return self.result.read(next_version)
+        old_result = self.current()
+        changes = self.changes.write_attempt(version, axiom_changes(old_result, fresh, changed_events))
+        result = apply_changes(old_result, self.changes.read_attempt(changes))
+        self.result.write(version, result, watermark=newest, taken=taken, counts=kept, changes=changes)
+        return self.current()
 
 
 def describe_events_upsert(

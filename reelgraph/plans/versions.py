@@ -45,14 +45,29 @@ class VersionedTable:
     def read(self, version: int | None) -> DataFrame:
         """Version ``version``; an empty table for None (nothing committed yet)."""
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self.read_attempt(None)
         marker = self.spark.read.schema("folder string").json(self._commit(version)).orderBy("folder").first()
-        return self.spark.read.schema(self.schema).parquet(self._data(marker["folder"]))
+        return self.read_attempt(marker["folder"])
 
-    def write(self, version: int, df: DataFrame, **marker) -> None:
-        """Write version ``version``, then commit it. Repeated attempts must hold the same rows."""
+    def read_attempt(self, folder: str | None) -> DataFrame:
+        """The rows of one attempt, committed or not; an empty table for None."""
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._data(folder))
+
+    def write_attempt(self, version: int, df: DataFrame) -> str:
+        """Write rows for version ``version`` without a commit; returns their folder.
+
+        Tables that belong together are written this way, and the commit of one of
+        them names the folders of the others.
+        """
         folder = f"{version}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(self._data(folder))
+        return folder
+
+    def write(self, version: int, df: DataFrame, **marker) -> None:
+        """Write version ``version``, then commit it. Repeated attempts must hold the same rows."""
+        folder = self.write_attempt(version, df)
         # The version number is the folder name (partition column v), not a field.
         row = {"folder": folder, **{k: ("" if v is None else str(v)) for k, v in marker.items()}}
         self.spark.createDataFrame([row]).coalesce(1).write.mode("append").json(self._commit(version))
