@@ -18,43 +18,39 @@ from reelgraph.functions import terms
 from reelgraph.operators.filters import is_object_predicate, is_perceived, perceived_weight
 from reelgraph.operators.profile import expand_counts
 from reelgraph.operators.shared import side
+from reelgraph.session import shared_dir
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
 
-def _video_events(triples: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """(video, event_class): typed videos keyed by the local name of the video."""
-    left = triples.filter(
-        F.col("s").contains("Video") & F.col("p").contains("type") & F.col("o").contains("Event")
-    )
-    return (
-        left.select(terms.local_name("s", vocab).alias("video"), F.col("o").alias("event_class"))
-        .filter(F.col("video").isNotNull())
-        .distinct()
-    )
-
+def _event_class_activities(triples: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(event_class, activity): typed videos paired with the decoded activities of their shots.
 
-def _video_activities(triples: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """(video, activity): distinct decoded activities of each video's shots."""
-    right = triples.filter(
-        F.col("s").contains("Video") & F.col("p").contains(vocab.activity) & F.col("o").contains("Activity")
-    )
-    # Distinct raw pairs first: decoding runs once per (video, term), not per row.
-    pairs = (
-        right.select(terms.video_of(terms.local_name("s", vocab)).alias("video"), F.col("o").alias("term"))
+    One pass finds the distinct classes and activity terms of each video. They are
+    few and are kept, so that both sides start from them. Names are decoded last,
+    once for each event class and term.
+    """
+    shared_dir(triples.sparkSession)
+    of_video = F.col("s").contains("Video")
+    typed = of_video & F.col("p").contains("type") & F.col("o").contains("Event")
+    acting = of_video & F.col("p").contains(vocab.activity) & F.col("o").contains("Activity")
+    name = terms.local_name("s", vocab)
+    # A row may be both; it then counts under the subject's own name and under its video.
+    entries = F.array(
+        F.when(typed, F.struct(name.alias("video"), F.lit(True).alias("is_class"))),
+        F.when(acting, F.struct(terms.video_of(name).alias("video"), F.lit(False).alias("is_class"))),
+    )
+    found = (
+        triples.filter(typed | acting)
+        .select(F.explode(entries).alias("e"), F.col("o").alias("term"))
+        .select("e.video", "e.is_class", "term")
         .filter(F.col("video").isNotNull())
         .distinct()
+        .checkpoint()
     )
-    return (
-        pairs.select("video", terms.activity_name("term", vocab).alias("activity"))
-        .filter(F.col("activity").isNotNull())
-        .distinct()
-    )
-
-
-def _event_class_activities(triples: DataFrame, vocab: Vocabulary) -> DataFrame:
-    return _video_events(triples, vocab).join(_video_activities(triples, vocab), "video").select(
-        "event_class", "activity"
-    )
+    classes = found.filter("is_class").select("video", F.col("term").alias("event_class"))
+    acts = found.filter("not is_class").select("video", F.col("term").alias("activity_term"))
+    pairs = classes.join(acts, "video").select("event_class", "activity_term").distinct()
+    return pairs.select("event_class", terms.activity_name("activity_term", vocab).alias("activity")).filter(F.col("activity").isNotNull())
 
 
 def activities_by_event(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
+from reelgraph.operators.events import tag_events
 from reelgraph.operators.filters import (
     is_object_predicate,
     is_perceived,
@@ -23,6 +24,7 @@ from reelgraph.operators.filters import (
     type_triples,
 )
 from reelgraph.operators.shared import side
+from reelgraph.session import shared_dir
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
 
@@ -87,6 +89,22 @@ def label_counts(
     return out
 
 
+def event_label_counts(triples: DataFrame, ranges: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """(event, label, count): as label_counts, for the references of each event; labels come from all rows.
+
+    References are counted per object and video and labels per object in one pass.
+    The counts are kept, and only they meet the event catalogue.
+    """
+    shared_dir(triples.sparkSession)
+    counted = _entity_counts(
+        triples, (is_object_predicate(vocab), terms.video_id("s", vocab), F.lit(1)), F.col("p").contains(vocab.rdfs_label)
+    ).checkpoint()
+    refs = tag_events(counted.filter("n > 0").select("entity", "n", F.col("other").cast("int").alias("video_id")), ranges)
+    refs = refs.groupBy("event", "entity").agg(F.sum("n").alias("n"))
+    labels = counted.filter("k > 0").select("entity", F.col("other").alias("label"), "k")
+    return refs.join(labels, "entity").groupBy("event", "label").agg(F.sum(F.col("n") * F.col("k")).alias("count"))
+
+
 def shot_class_counts(perceived_from: DataFrame, types_from: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """(shot, counts): perceived objects per raw class, counted on raw terms and then shortened.
 
@@ -124,21 +142,30 @@ def shot_class_counts(perceived_from: DataFrame, types_from: DataFrame, vocab: V
     return named.groupBy("shot").agg(F.sort_array(F.collect_list(F.struct("name", "count"))).alias("counts"))
 
 
-def shot_phrases(pieces_from: DataFrame, labels_from: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+def shot_phrases(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """(shot, phrase): labels of each subject's behaviours, then acted-on objects, joined by '-'.
 
     A target's label is its smallest label (code-point order), else the raw
     target. Within each kind, pieces are ordered by raw target; repeated rows
     repeat. Labels keep their quotes and escapes.
+
+    One pass counts the pieces and finds the labels; both are kept together and
+    then joined, so the input is read once.
     """
-    is_behavior = F.col("p").contains(vocab.what_behavior)
-    pieces = (
-        pieces_from.filter(is_behavior | F.col("p").contains(vocab.what_object))
-        .groupBy("s", F.when(is_behavior, 0).otherwise(1).alias("kind"), F.col("o").alias("target"))
-        .agg(F.count(F.lit(1)).alias("count"))
+    shared_dir(triples.sparkSession)
+    is_behavior, is_label = F.col("p").contains(vocab.what_behavior), F.col("p").contains(vocab.rdfs_label)
+    is_piece = is_behavior | F.col("p").contains(vocab.what_object)
+    piece = F.struct(F.col("o").alias("target"), "s", F.when(is_behavior, 0).otherwise(1).alias("kind"), F.lit(None).cast("string").alias("label"))
+    label = F.struct(F.col("s").alias("target"), F.lit(None).cast("string").alias("s"), F.lit(2).alias("kind"), F.col("o").alias("label"))
+    found = (
+        triples.filter(is_piece | is_label)
+        .select(F.inline(F.filter(F.array(F.when(is_piece, piece), F.when(is_label, label)), lambda entry: entry.isNotNull())))
+        .groupBy("target", "s", "kind")
+        .agg(F.count("*").alias("count"), F.min("label").alias("label"))
+        .checkpoint()
     )
-    labels = label_triples(labels_from, vocab).groupBy(F.col("s").alias("target")).agg(F.min("o").alias("label"))
-    named = pieces.join(labels, "target", "left").withColumn("label", F.coalesce("label", "target"))
+    labels = found.filter("kind = 2").select("target", "label")
+    named = found.filter("kind < 2").drop("label").join(labels, "target", "left").withColumn("label", F.coalesce("label", "target"))
     grouped = named.groupBy("s").agg(
         F.sort_array(F.collect_list(F.struct("kind", "target", "label", "count"))).alias("parts")
     )

@@ -14,7 +14,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import activities, events, filters, mining, profile
@@ -22,8 +22,6 @@ from reelgraph.plans.outputs import materialize, output_dir
 from reelgraph.sources import lines, sinks, tables
 
 REPORT_SCHEMA = "landed_date date, lines bigint, error_rows bigint, batch string"
-# Landing dates that are parsed, written and committed together.
-DATES_AT_ONCE = 7
 TRIPLE_COLUMNS = ["line_id", "source", "line_no", "landed_at", "s", "p", "o"]
 TRIPLE_SCHEMA = "line_id bigint, source string, line_no bigint, landed_at timestamp, s string, p string, o string"
 
@@ -47,11 +45,13 @@ def _tagged(spark: SparkSession, tables_dir: str, perceived_only: bool = False)
 def ingest_annotation_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every landed line into a triple table with line provenance and write it.
 
-    Landing dates are written a few at a time, each batch to a folder of its own,
-    and committed with their numbers of lines and of ERROR rows. A rerun with the
-    same out_dir leaves dates alone whose committed number of lines still holds and
-    writes the others anew. ingested_triples() reads each date's latest committed
-    batch, so every line_id is there once, wherever an earlier run stopped.
+    The lines are read twice, however many dates are open: their times to find the
+    open dates, and then once to parse and write all of those. The batch goes to a
+    folder of its own and is committed with each date's number of lines and of ERROR
+    rows. A rerun with the same out_dir leaves dates alone whose committed number of
+    lines still holds and writes the others anew. ingested_triples() reads each date's
+    latest committed batch, so every line_id is there once, wherever an earlier run
+    stopped.
     """
     out = output_dir(spark, "triples", out_dir)
     landed = tables.annotation_lines(spark, tables_dir).withColumn("landed_date", F.to_date("landed_at"))
@@ -59,23 +59,16 @@ def ingest_annotation_lines(spark: SparkSession, tables_dir: str, out_dir: str |
     there = landed.groupBy("landed_date").agg(F.count("*").alias("lines"))
     open_dates = there.join(done, "landed_date", "left").filter("done is null or done != lines")
     dates = [row["landed_date"] for row in open_dates.select("landed_date").orderBy("landed_date").collect()]
-    for start in range(0, len(dates), DATES_AT_ONCE):
-        some = dates[start : start + DATES_AT_ONCE]
-        day_after = F.lit(some[-1] + datetime.timedelta(days=1)).cast("timestamp")
-        near = landed.filter((F.col("landed_at") >= F.lit(some[0]).cast("timestamp")) & (F.col("landed_at") < day_after))
-        parsed = lines.parse_landed_lines(near.filter(F.col("landed_date").isin(some)))
-        parsed = parsed.withColumn("landed_date", F.to_date("landed_at"))
-        is_error = F.col("s") == F.lit(lines.ERROR)
-        counts = Observation()
-        per_date = [
-            F.struct(F.count_if(F.col("landed_date") == d), F.count_if((F.col("landed_date") == d) & is_error)).alias(str(d))
-            for d in some
-        ]
+    if dates:
+        day_after = F.lit(dates[-1] + datetime.timedelta(days=1)).cast("timestamp")
+        near = landed.filter((F.col("landed_at") >= F.lit(dates[0]).cast("timestamp")) & (F.col("landed_at") < day_after))
+        parsed = lines.parse_landed_lines(near.filter(F.col("landed_date").isin(dates)))
         batch = uuid.uuid4().hex
-        written = parsed.observe(counts, *per_date).write.partitionBy("landed_date")
-        written.parquet(os.path.join(out, "triples", f"batch={batch}"))
-        rows = [(d, *counts.get[str(d)], batch) for d in some]
-        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(out, "report"))
+        folder = os.path.join(out, "triples", f"batch={batch}")
+        parsed.withColumn("landed_date", F.to_date("landed_at")).write.partitionBy("landed_date").parquet(folder)
+        written = spark.read.schema("s string, landed_date date").parquet(folder).groupBy("landed_date")
+        report = written.agg(F.count("*").alias("lines"), F.count_if(F.col("s") == lines.ERROR).alias("error_rows"))
+        report.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").parquet(os.path.join(out, "report"))
     return ingested_triples(spark, out)
 
 
@@ -140,8 +133,8 @@ def describe_events_from_files(spark: SparkSession, tables_dir: str, out_dir: st
 
     Plan: one scan of the lines, parse and filter to perceived rows, broadcast
     range join to the (size-checked) catalogue, one partial/final aggregation
-    per (event, object name), a window over the small frequency table per
-    event, and a final grouping into arrays.
+    per (event, object name), the mean and deviation of each event from partial
+    sums, and a final grouping into arrays.
     """
     out = output_dir(spark, "event-axioms", out_dir)
     freqs = profile.object_frequencies(_tagged(spark, tables_dir, perceived_only=True), ("event",))

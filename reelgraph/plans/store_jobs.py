@@ -240,7 +240,7 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event: references to labelled objects summed by label (labels from the whole store)."""
-    return enrich.label_counts(_tagged(spark, tables_dir), _triples(spark, tables_dir), ("event",), ordered=False)
+    return enrich.event_label_counts(_triples(spark, tables_dir), tables.event_ranges(spark, tables_dir))
 
 
 def shot_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,8 +249,7 @@ def shot_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shot_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _triples(spark, tables_dir)
-    return enrich.shot_phrases(t, t)
+    return enrich.shot_phrases(_triples(spark, tables_dir))
 
 
 def event_activity_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +265,7 @@ def one_hot_matrix(spark: SparkSession, tables_dir: str, names_dir: str | None =
     Each slot is one 0/1 column. The table of slot and name is written to
     names_dir, or to a new folder below the shared one.
     """
-    pairs = features.shot_names(_triples(spark, tables_dir))
+    pairs = materialize(features.shot_names(_triples(spark, tables_dir)))
     out = output_dir(spark, "one-hot-names", names_dir)
     features.numbered_names(pairs).write.parquet(out)
     return features.sparse_one_hot(pairs, spark.read.parquet(out))

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 
 def tuple_line(*cols: str | Column) -> Column:
-    """Render values as one text line '(a,b,c)'; nested values are written as JSON."""
-    return F.concat(F.lit("("), F.concat_ws(",", *cols), F.lit(")"))
+    """Render strings as one text line '(a,b,c)'; a missing one is written as null, so that every line has all fields."""
+    fields = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("null")) for c in cols]
+    return F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")"))
 
 
 def _as_text(df: DataFrame, c: str) -> Column:
@@ -20,7 +21,7 @@ def _as_text(df: DataFrame, c: str) -> Column:
 
 
 def render_tuples(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """One column 'line' holding each row rendered as '(a,b,...)'."""
+    """One column 'line' holding each row rendered as '(a,b,...)'; nested values are written as JSON."""
     cols = cols or df.columns
     return df.select(tuple_line(*[_as_text(df, c) for c in cols]).alias("line"))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fixtures import TINY_VOCAB as V
 from reelgraph.operators import activities, closure, events, features, mining, profile
-from reelgraph.plans import landing_jobs, upsert
+from reelgraph.plans import landing_jobs, store_jobs, upsert
+from reelgraph.sources import tables
 from reelgraph.sources.lines import parse_landed_lines
 
 TYPE = f"<{V.rdf_type}>" if not V.rdf_type.startswith("<") else V.rdf_type
@@ -74,28 +75,35 @@ def test_upsert_takes_late_and_simultaneous_lines(spark, tmp_path):
 
 def test_ingest_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
-    rows = landed(spark, [(i, 1, "cup", 1 + i % 9, 3) for i in range(90)])
-    # Made-up damage: every tenth line is cut short.
-    rows = rows.withColumn("value", F.when(F.col("line_id") % 10 == 0, "<a> <b>").otherwise(F.col("value")))
-    rows.write.parquet(os.path.join(tables, "annotation_lines.parquet"))
-    monkeypatch.setattr(landing_jobs, "DATES_AT_ONCE", 4)
-    parse, calls = parse_landed_lines, []
-
-    def stops(lines, *args):
-        calls.append(1)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
+    start = datetime.datetime(2026, 1, 1)
+    rows = landed(spark, [(i, 1, "cup", 1, 3) for i in range(120)])
+    # Sixty landing dates. Made-up damage: every tenth line is cut short.
+    day = F.make_dt_interval((F.col("line_id") % 60).cast("int"))
+    rows = rows.withColumn("landed_at", F.lit(start) + day).withColumn("value", F.when(F.col("line_id") % 10 == 0, "<a> <b>").otherwise(F.col("value")))
+    table = os.path.join(tables, "annotation_lines.parquet")
+    rows.filter("line_id % 60 < 20").write.parquet(table)
+    parse, scans = parse_landed_lines, []
+
+    def counted(lines, *args):
+        scans.append(1)
         return parse(lines, *args)
 
-    monkeypatch.setattr(landing_jobs.lines, "parse_landed_lines", stops)
-    with pytest.raises(RuntimeError):
-        landing_jobs.ingest_annotation_lines(spark, tables, out)
+    monkeypatch.setattr(landing_jobs.lines, "parse_landed_lines", counted)
+    assert landing_jobs.ingest_annotation_lines(spark, tables, out).count() == 40
     first = {f: os.stat(f).st_mtime_ns for f in files(out, "triples")}
-    assert first
+    rows.filter("line_id % 60 >= 20").write.mode("append").parquet(table)
+    # The next run stops after it has written its lines and before they are committed.
+    with monkeypatch.context() as patch:
+        patch.setattr(landing_jobs.F, "count_if", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            landing_jobs.ingest_annotation_lines(spark, tables, out)
+    assert landing_jobs.ingested_triples(spark, out).count() == 40
     got = landing_jobs.ingest_annotation_lines(spark, tables, out)
-    assert sorted(r.line_id for r in got.collect()) == list(range(90))
+    assert sorted(r.line_id for r in got.collect()) == list(range(120))
     assert all(os.stat(f).st_mtime_ns == t for f, t in first.items())
-    assert landing_jobs.ingest_report(spark, out).agg(F.sum("lines"), F.sum("error_rows")).first()[:] == (90, 9)
+    assert landing_jobs.ingest_report(spark, out).agg(F.sum("lines"), F.sum("error_rows")).first()[:] == (120, 12)
+    # One pass for each run, whatever the number of open dates, and none without open dates.
+    assert len(scans) == 3 and landing_jobs.ingest_annotation_lines(spark, tables, out).count() == 120 and len(scans) == 3
 
 
 def files(out, folder):
@@ -112,3 +120,19 @@ def test_activity_profile_reads_once_and_keeps_undecoded_terms(spark, tmp_path):
     assert rows["no name"] == (True, 0, 1)
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["activities_by_event", "one_hot_matrix", "shot_phrases", "event_label_counts"])
+def test_job_reads_the_stored_graph_once(spark, data_root, monkeypatch, name):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    graph, seen = tables.media_triples(spark, tables_dir), spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    counted = graph.mapInPandas(passed, graph.schema)
+    monkeypatch.setattr(store_jobs.tables, "media_triples", lambda *_: counted)
+    assert getattr(store_jobs, name)(spark, tables_dir).collect()
+    assert seen.value == graph.count()

@@ -76,7 +76,7 @@ def test_shot_class_counts(tiny):
 
 
 def test_shot_phrases(tiny):
-    rows = enrich.shot_phrases(tiny, tiny, V).collect()
+    rows = enrich.shot_phrases(tiny, V).collect()
     assert [tuple(r) for r in rows] == [("Video1_Shot1", '"hit"-"golf ball"')]
 
 
@@ -216,3 +216,8 @@ def test_write_text(tiny, tmp_path):
     sinks.write_text(sinks.render_tuples(filters.activity_triples(tiny, V)), out)
     lines = [r.value for r in tiny.sparkSession.read.text(out).collect()]
     assert len(lines) == 5 and all(x.startswith("(<") and x.endswith(">)") for x in lines)
+
+
+def test_text_lines_keep_missing_fields(spark):
+    rows = spark.createDataFrame([("a", None, [1, 2]), (None, 3, None)], "x string, y int, z array<int>")
+    assert [r.line for r in sinks.render_tuples(rows).collect()] == ["(a,null,[1,2])", "(null,3,null)"]
