@@ -30,19 +30,20 @@ def letters(text: str) -> bytes:
     return NOT_LETTERS.sub(" ", text.lower()).encode()
 
 
-def learn(labelled: DataFrame, samples: int = SAMPLES) -> dict[str, bytes]:
+def learn(labelled: DataFrame, samples: int = SAMPLES, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Sample text for each language of the column lang.
 
     The sample is bounded: in each language, documents are dealt into as many
-    buckets as samples by a hash of doc_id, and the start of one document of each
-    bucket is taken. Rows without lang or text are left out.
+    buckets as samples by a hash of doc_id, and chars characters of one document of
+    each bucket are taken, from a place that the hash draws. Rows without lang or text are left out.
     """
     known = labelled.where("lang is not null and text is not null")
     draw = F.xxhash64("doc_id")
     bucket = F.pmod(draw, F.lit(samples))
     chosen = known.select("lang", draw.alias("draw")).groupBy("lang", F.pmod("draw", F.lit(samples)).alias("bucket"))
     chosen = chosen.agg(F.min("draw").alias("draw")).select(F.col("lang").alias("of_lang"), F.col("draw").alias("of_draw"))
-    rows = known.select("lang", draw.alias("draw"), bucket.alias("bucket"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
+    rows = known.select("lang", draw.alias("draw"), bucket.alias("bucket"), F.substring(F.col("text"), start, F.lit(chars)).alias("text"))
     rows = rows.join(F.broadcast(chosen), (F.col("lang") == F.col("of_lang")) & (F.col("draw") == F.col("of_draw")))
     rows = rows.groupBy("lang", "bucket").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.common import saved
+from reelgraph.llm.common import named, saved
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -142,7 +142,7 @@ def drawn(docs: DataFrame, keep: list[str], weights: tuple[float, ...] = WEIGHTS
     same input gives the same mix.
     """
     plan = source_plan(docs, weights, shards)
-    rows = docs.select(F.struct(*keep).alias("doc"), "source", "text", place(F.col("doc_id")).alias("place"))
+    rows = docs.select(F.struct(*named(keep)).alias("doc"), "source", "text", place(F.col("doc_id")).alias("place"))
     rows = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of_source")))
     again = (F.col("place") < F.col("cut")) != F.array_contains("changed", F.col("place"))
     copies = F.col("rounds") + F.when(again, 1).otherwise(0)

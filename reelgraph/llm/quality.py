@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgraph.llm.common import let, saved, words
+from reelgraph.llm.common import let, named, saved, words
 
 # How many of a language's most frequent words are compared.
 COMMON_WORDS = 12
@@ -118,7 +118,7 @@ def tells_words_apart(shares: dict[str, float]) -> bool:
 
 def measured(docs: DataFrame, keep: list[str], common: list[str]) -> DataFrame:
     """Counts and histograms of each document, with the columns to keep as struct doc."""
-    rows = docs.select(F.struct(*keep).alias("doc"), "lang", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.struct(*named(keep)).alias("doc"), "lang", F.coalesce("text", F.lit("")).alias("text"))
     # A line counts as repeated if it has a word and equals an earlier one.
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     return rows.withColumn("words", words(F.col("text"))).select(

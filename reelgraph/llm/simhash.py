@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.common import saved
+from reelgraph.llm.common import named, saved
 from reelgraph.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -220,4 +220,4 @@ def keep_one_each(docs: DataFrame, radius: int = RADIUS, size: int = SHINGLE_WOR
     Rows with the same doc_id count as one document, and rows without one stay.
     """
     extra = near_duplicates(docs, radius, size).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(extra, "doc_id", "left_anti").select(*named(docs.columns))

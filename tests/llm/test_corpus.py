@@ -73,7 +73,7 @@ def test_token_counts_equal_whole_text_encoding(odd, docs, empty):
 def test_packing_is_gapless_and_tight(odd, docs, empty):
     path, encoder = tokenizer("word_bpe_49k.json")
     rows = odd.select("doc_id", "text").union(docs.select("doc_id", "text")).where("doc_id is not null").repartition(11)
-    packed = packing.pack(packing.token_pieces(rows, path)).collect()
+    packed = packing.pack(packing.token_pieces(rows, path).withColumn("ids_crc32", F.crc32("ids"))).collect()
     ids = defaultdict(list)
     for row in sorted(packed, key=lambda r: (r["doc_id"], r["piece"])):
         if row["doc_id"] != ODD + 7:  # the repeated row
@@ -81,6 +81,8 @@ def test_packing_is_gapless_and_tight(odd, docs, empty):
             ids[row["doc_id"]] += np.frombuffer(row["ids"], "<u4").tolist()
     for doc_id, text in rows.where(F.col("doc_id") != ODD + 7).collect():
         assert ids[doc_id] == [*encoder.encode(text or "", add_special_tokens=False).ids, 1]
+    # A checksum taken where the ids are known.
+    assert all(row["ids_crc32"] == zlib.crc32(row["ids"]) for row in packed)
     places = defaultdict(list)
     for row in packed:
         places[row["sequence_id"]].append((row["offset"], row["length"]))
@@ -94,6 +96,21 @@ def test_packing_is_gapless_and_tight(odd, docs, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_packing_mixes_lengths_from_all_partitions(spark, monkeypatch):
+    def sequences(lengths):
+        rows = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long").repartitionByRange(4, "doc_id")
+        packed = packing.pack(rows).cache()
+        assert packed.count() == len(lengths) and packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096
+        return packed.select("sequence_id").distinct().count()
+
+    # Long pieces lie in some partitions and the short ones that fill them up in others.
+    lengths = [2500] * 3000 + [1500] * 3000
+    assert sequences(lengths) <= 3060
+    # Nodes of few sequences: levels keep several nodes until little is left to join.
+    monkeypatch.setattr(packing, "NODE_SEQUENCES", 100)
+    assert sequences(lengths) <= 3060 and sequences([2500] * 1000) == 1000
+
+
 def test_joined_sequences_hold_all_ids(docs):
     path, _ = tokenizer("word_bpe_49k.json")
     packed = packing.pack(packing.token_pieces(docs, path))
@@ -340,6 +357,19 @@ def test_top_products_equal_brute_force(spark):
     assert search.top_products(few).count() == 2 and search.top_products(few.limit(0)).count() == 0
 
 
+def test_pipeline_runs_on_odd_rows(spark, odd, docs, tmp_path):
+    import corpus_pipeline
+
+    # The odd rows have a language of their own, since a few very long repetitive texts would outweigh the small table's words.
+    rows = odd.select("doc_id", "text", F.lit("xx"), "source", F.lit(1).cast("long").alias("n_chars")).union(docs)
+    # A column whose name holds a dot and a backquote.
+    rows.withColumn("meta.`url", F.lit("u")).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).cache()
+    kept = packed.select("doc_id").distinct().count()
+    assert docs.count() / 2 < kept <= docs.count() and packed.where("doc_id is null").count() == 0
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
 PAGES = {
     "<title>t</title><p>one<p>two <b>bold</b>\n text<br>next": "one\n\ntwo bold text\nnext",
     "<div>a</div><div hidden>b</div><div style='display: none'>c</div><script>x='</p>'</script>d": "a\nd",
@@ -373,7 +403,7 @@ def test_pages_read_as_laid_out(spark):
 def test_words_encode_as_the_tokenizer_has_them():
     encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # Made-up words with letters that change when normalized, marks at their ends and a control string.
-    words = ["Ab", "ab.", "\u0130!", "\u0915\u093c.", "\u0958.", "\u03a3;", "don't.", "x'.", "a<|endoftext|>.", "***", "b)*", "\ud55c.", "A" * 5_000]
+    words = ["Ab", "ab.", "\u0130!", "\u0915\u093c.", "\u0958.", "\u03a3;", "don't.", "x'.", "a<|endoftext|>.", "a<|EndOfText|>.", "***", "b)*", "\ud55c.", "A" * 5_000]
     words += [f"{a}{b}" for a in ("gr\u00fcn", "Ete", "\u00df") for b in ("", "$$$", "7", ",", "\u0307")]
     whole = encoder.tokenizer.encode_batch(words, add_special_tokens=False)
     assert encoder.encode(words) == [np.array(found.ids, "<u4").tobytes() for found in whole]
