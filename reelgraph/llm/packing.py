@@ -1,10 +1,11 @@
 """Best-fit packing of tokenized documents into sequences of a fixed size.
 
-Each partition first packs its own pieces best-fit. Sequences that are nearly
-full are final. The underfull ones then travel up a tree: neighbouring
-partitions meet, each underfull sequence counts as one item, and best-fit runs
-again, until a single node is left. Only underfull sequences ever move, and each
-node passes on a bounded number of them.
+Pieces are dealt out by a hash, so that every partition has a mix of lengths, and
+each partition packs its own best-fit. Sequences that are nearly full are final. All
+others travel up a tree: partitions meet in ever fewer nodes, each underfull sequence
+counts as one item, and best-fit runs again. A level has as many nodes as its
+sequences need. The tree ends in a single node, or where a level joins next to
+nothing any more, since what is left doesn't fit together.
 """
 
 from __future__ import annotations
@@ -20,15 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.common import saved
+from reelgraph.llm.common import named, saved
 from reelgraph.llm.tokens import Encoder
 
 CAPACITY = 4096
 FAN_IN = 8
 # A sequence with at most this share of free places is final at once.
 NEARLY_FULL = 0.005
-# Emptiest sequences that a node passes on; the others are final as they are.
-PASSED_ON = 512
+# Underfull sequences that meet in a node, about.
+NODE_SEQUENCES = 100_000
+# With more than one node left, a level must join at least this share of its sequences for another one to follow.
+LEAST_GAIN = 0.001
 BATCH_BYTES = 8_000_000
 # Words encoded in one call.
 LINE_WORDS = 200
@@ -48,6 +51,7 @@ class WordEncoder(Encoder):
         # Some letters turn into a letter and a mark, which the tokenizer joins with what follows.
         self.is_letter = functools.cache(lambda char: char.isalpha() and normal(char).isalpha())
         self.ignores_case = before is not None and before.normalize_str("Ab") == "ab"
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         pieces = [piece for piece, _ in split.pre_tokenize_str("ab" + ENDINGS)] if split else []
         self.splits_endings = pieces == ["ab", ENDINGS]
         # Which ids end a part of a text. None count unless every part is sure to end in one.
@@ -59,7 +63,10 @@ class WordEncoder(Encoder):
     def parts(self, word: str) -> tuple[str, str]:
         """The form of a word that is encoded, and the marks that follow it."""
         if self.ignores_case and word.isascii():
-            word = word.lower()
+            lower = word.lower()
+            # The tokenizer looks for added tokens before it changes the case.
+            if lower != word and not any(token in lower for token in self.added):
+                word = lower
         stem = word.rstrip(ENDINGS) if self.splits_endings else word
         return (stem, word[len(stem) :]) if self.is_letter(stem[-1:]) else (word, "")
 
@@ -176,9 +183,7 @@ def merged(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     bins, offsets = best_fit(sizes.to_numpy(), capacity)
     packed = pd.DataFrame({"old": sizes.index, "bin": bins, "shift": offsets, "size": sizes.to_numpy()})
     packed["new"] = packed.groupby("bin")["old"].transform("min")
-    room = capacity - packed.groupby("bin")["size"].transform("sum")
-    emptiest = room.where(~packed["bin"].duplicated()).nlargest(PASSED_ON).index
-    packed["is_open"] = (room > NEARLY_FULL * capacity) & packed["bin"].isin(packed["bin"].loc[emptiest])
+    packed["is_open"] = capacity - packed.groupby("bin")["size"].transform("sum") > NEARLY_FULL * capacity
     found = packed.set_index("old").loc[rows["sequence_id"]]
     return rows.assign(
         offset=rows["offset"].to_numpy() + found["shift"].to_numpy(),
@@ -194,33 +199,38 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sequence run without gaps from 0. Columns of these names in the input are
     replaced. An empty table gives an empty result.
     """
-    own = ("sequence_id", "offset", "is_open", "node")
-    kept = [c for c in pieces.columns if c.lower() not in own]
-    rows = pieces.select(*kept)
+    own = ("sequence_id", "offset", "is_open")
+    rows = pieces.select(*named(c for c in pieces.columns if c.lower() not in own))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    schema = f"{fields}, sequence_id long, offset long, is_open boolean, node int"
+    schema = f"{fields}, sequence_id long, offset long, is_open boolean"
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
         if parts:
-            node = TaskContext.get().partitionId()
             part = pd.concat(parts, ignore_index=True)
-            part["sequence_id"] = (node << 32) + np.arange(len(part), dtype="i8")
-            yield merged(part.assign(offset=0), capacity).assign(node=node)
+            part["sequence_id"] = (TaskContext.get().partitionId() << 32) + np.arange(len(part), dtype="i8")
+            yield merged(part.assign(offset=0), capacity)
 
     def again(group: pd.DataFrame) -> pd.DataFrame:
-        return merged(group.sort_values(["sequence_id", "offset"]), capacity)
-
-    level = saved(rows.mapInPandas(first, schema), "packing")
-    done = [level.where("not is_open")]
-    nodes = (level.agg(F.max("node")).first()[0] or 0) + 1
-    while nodes > 1:
-        nodes = -(-nodes // FAN_IN)
-        met = level.where("is_open").withColumn("node", F.floor(F.col("node") / FAN_IN).cast("int"))
-        level = saved(met.groupBy("node").applyInPandas(again, schema), "packing")
+        return merged(group.drop(columns="node").sort_values(["sequence_id", "offset"]), capacity)
+
+    def still_open(level: DataFrame) -> tuple[int, int]:
+        """Underfull sequences, and partitions of the first level that they began in."""
+        return level.where("is_open and offset = 0").agg(F.count("*"), F.count_distinct(F.shiftright("sequence_id", 32))).first()[:]
+
+    level = saved(rows.repartition(F.xxhash64(*named(rows.columns))).mapInPandas(first, schema), "packing")
+    done, (left, nodes) = [level.where("not is_open")], still_open(level)
+    while nodes > 1 and left > 1:
+        nodes = max(-(-nodes // FAN_IN), -(-left // NODE_SEQUENCES))
+        # Every level deals anew, so that others meet.
+        node = F.pmod(F.xxhash64("sequence_id", F.lit(len(done))), F.lit(nodes)).alias("node")
+        level = saved(level.where("is_open").select("*", node).groupBy("node").applyInPandas(again, schema), "packing")
         done.append(level.where("not is_open"))
+        before, left = left, still_open(level)[0]
+        if nodes > 1 and before - left < LEAST_GAIN * before:
+            break
     done.append(level.where("is_open"))
-    return functools.reduce(DataFrame.unionByName, done).drop("is_open", "node")
+    return functools.reduce(DataFrame.unionByName, done).drop("is_open")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-MAX_KNOWN = 400_000
+# An encoder forgets its pieces when they hold more characters than this; a piece counts as some more than it has.
+MAX_KNOWN, EXTRA = 24_000_000, 50
 BATCH_CHARS = 8_000_000
 
 
@@ -35,12 +36,14 @@ class Encoder:
         self.tokenizer.no_padding()
         self.value = value
         self.known: dict = {}
+        self.size = 0
 
     def learn(self, pieces: set[str]) -> dict:
         """Encode the pieces not seen before; returns the table of all that are known."""
-        if len(self.known) > MAX_KNOWN:
-            self.known = {}
+        if self.size > MAX_KNOWN:
+            self.known, self.size = {}, 0
         new = [p for p in pieces if p not in self.known]
+        self.size += sum(map(len, new)) + EXTRA * len(new)
         for start in range(0, len(new), 10_000):
             self.known.update(self.encoded(new[start : start + 10_000]))
         return self.known
