@@ -78,5 +78,6 @@ def test_shared_cuts_of_random_ends():
     for size in (1, 2, 3, 10, 500):
         for _ in range(50):
             a, b = ([*sorted(rng.choice(size, rng.integers(0, size), replace=False).tolist()), size] for _ in "ab")
-            want = [(a.index(end) + 1, b.index(end) + 1) for end in sorted({*a} & {*b})]
-            assert alignment.shared_cuts(a, b) == want
+            want = [[a.index(end) + 1, b.index(end) + 1] for end in sorted({*a} & {*b})]
+            for known in ([want[-1]], want[:: -2][::-1]):
+                assert alignment.shared_cuts(np.array(a), np.array(b), np.array(known)).tolist() == want
