@@ -361,7 +361,7 @@ def test_pipeline_runs_on_odd_rows(spark, odd, docs, tmp_path):
     import corpus_pipeline
 
     # The odd rows have a language of their own, since a few very long repetitive texts would outweigh the small table's words.
-    rows = odd.select("doc_id", "text", F.lit("xx"), "source", F.lit(1).cast("long").alias("n_chars")).union(docs)
+    rows = odd.select("doc_id", "text", F.lit("xx").alias("lang"), "source", F.lit(1).cast("long").alias("n_chars")).union(docs)
     # A column whose name holds a dot and a backquote.
     rows.withColumn("meta.`url", F.lit("u")).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path)).cache()
