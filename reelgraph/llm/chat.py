@@ -19,11 +19,14 @@ from reelgraph.llm.common import let
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 BUDGET = 4096
-# Shares of the budget kept for repeated history and for the system turn.
-HISTORY = 0.25
-SYSTEM = 0.125
+# Share of the budget kept for repeated history.
+HISTORY = 0.125
 # Turns whose prefix sums are computed together in one task.
 BLOCK = 256
+# Budgets' worth of turns that one task cuts into windows. The last window of each such stretch may be short.
+STRETCH = 32
+# Copies of each system turn, so that the many windows of a long conversation don't meet it in one task.
+SPREAD = 8
 
 
 def escaped(text: Column) -> Column:
@@ -47,105 +50,189 @@ def role_of(mark: Column) -> Column:
 
 
 def estimated_tokens(formatted: Column) -> Column:
-    """About one token for four bytes, at least 1."""
-    return F.ceil(F.octet_length(formatted) / 4).cast("long")
+    """Tokens of a text, estimated from above, at least 1.
+
+    Byte-level tokenizers need up to 0.45 tokens for a character of Latin prose and
+    nearly one for each byte of most other scripts. Numbers and code can need
+    more, and common English words need about half. Where windows must be exact or
+    full, give format_chats real counts.
+    """
+    beyond_ascii = F.octet_length(formatted) - F.length(formatted)
+    return F.ceil(F.length(formatted) * 0.45 + beyond_ascii * 1.25).cast("long")
 
 
-def with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's place and the tokens before it in its conversation.
+def with_prefix_sums(sizes: DataFrame) -> DataFrame:
+    """Add each turn's place, the tokens before it, and its conversation's tokens and opening system turn.
 
     Sums run inside blocks of turns and then over the blocks, so that a very long
     conversation is spread over many tasks.
     """
-    order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    inside = Window.partitionBy("conv_id", "block").orderBy(*order)
+    inside = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_last(), "role", "id")
     until_now = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("conv_id", "block")
-    turns = turns.withColumn("block", F.floor(F.col("turn") / BLOCK))
-    turns = turns.select(
+    sizes = sizes.withColumn("block", F.floor(F.col("turn") / BLOCK)).select(
         "*",
         (F.row_number().over(inside) - 1).alias("place"),
         (F.sum("tokens").over(until_now) - F.col("tokens")).alias("before"),
         F.sum("tokens").over(whole).alias("block_tokens"),
         F.count("*").over(whole).alias("block_turns"),
     )
-    blocks = turns.where("place = 0").select("conv_id", "block", "block_tokens", "block_turns")
-    earlier = Window.partitionBy("conv_id").orderBy(F.col("block").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
+    every = Window.partitionBy("conv_id").orderBy(F.col("block").asc_nulls_last())
+    earlier = every.rowsBetween(Window.unboundedPreceding, -1)
+    every = every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = sizes.where("place = 0").select(
         F.col("conv_id").alias("of_conv"),
         F.col("block").alias("of_block"),
         F.coalesce(F.sum("block_tokens").over(earlier), F.lit(0)).alias("tokens_before"),
         F.coalesce(F.sum("block_turns").over(earlier), F.lit(0)).alias("turns_before"),
+        F.sum("block_tokens").over(every).alias("total"),
+        F.first(F.when(F.col("role") == "system", F.struct("id", "tokens"))).over(every).alias("opening"),
     )
     same = F.col("conv_id").eqNullSafe(F.col("of_conv")) & F.col("block").eqNullSafe(F.col("of_block"))
-    return turns.join(blocks, same).select(
+    return sizes.join(blocks, same).select(
         "conv_id",
-        "role",
-        "text",
+        "id",
         "tokens",
+        "total",
+        "opening",
         (F.col("turns_before") + F.col("place")).alias("place"),
         (F.col("tokens_before") + F.col("before")).alias("before"),
     )
 
 
+def cut_spans(placed: DataFrame, budget: int) -> DataFrame:
+    """Cut conversations into spans of whole turns: conv_id, window, own (turns), total and opening.
+
+    A span takes turns until the next would exceed the room that history and the
+    system turn leave. window is the number of tokens before the span.
+    """
+    reserved = int(budget * HISTORY) + F.coalesce(F.col("opening.tokens"), F.lit(0))
+    later_room = F.greatest(F.lit(budget) - reserved, F.lit(budget // 4))
+    stretches = placed.groupBy("conv_id", F.floor(F.col("before") / (budget * STRETCH)).alias("stretch")).agg(
+        F.first("total").alias("total"),
+        F.first("opening").alias("opening"),
+        F.sort_array(F.collect_list(F.struct("before", "tokens", "place", "id"))).alias("turns"),
+    )
+
+    def add_start(starts: Column, turn: Column) -> Column:
+        last = F.get(starts, F.size(starts) - 1)["before"]
+        room = F.when(last == 0, F.lit(budget)).otherwise(later_room)
+        full = F.coalesce(turn["before"] + turn["tokens"] - last > room, F.lit(True))
+        return F.when(full, F.array_append(starts, F.struct(turn["before"].alias("before"), turn["place"].alias("place")))).otherwise(starts)
+
+    none = F.array().cast("array<struct<before:bigint,place:bigint>>")
+    stretches = stretches.withColumn("starts", F.aggregate("turns", none, add_start))
+
+    def span(start: Column, i: Column) -> Column:
+        length = F.coalesce(F.get("starts", i + 1)["place"] - start["place"], F.size("turns"))
+        first = start["place"] - F.col("turns")[0]["place"] + 1
+        return F.struct(start["before"].alias("window"), F.slice("turns", first.cast("int"), length.cast("int")).alias("own"))
+
+    spans = stretches.select("conv_id", "total", "opening", F.explode(F.transform("starts", span)).alias("span"))
+    return spans.select("conv_id", "total", "opening", "span.window", "span.own")
+
+
+def window_parts(spans: DataFrame, budget: int) -> DataFrame:
+    """The turns of each window by id: kind 0 is the system turn, 1 repeated history and 2 the window's own."""
+    last = F.element_at("own", -1)
+    end = last["before"] + last["tokens"]
+
+    def part(window: Column, kind: int, place: Column, turn: Column) -> Column:
+        return F.struct(
+            window.alias("window"), F.lit(kind).alias("kind"), place.alias("place"), turn["id"].alias("id"), turn["tokens"].alias("tokens")
+        )
+
+    # The end of a span is where the next window starts, if the conversation goes on.
+    recent = F.filter(
+        "own",
+        lambda t: (end < F.col("total"))
+        & (end - t["before"] <= int(budget * HISTORY))
+        & ((t["place"] > 0) | F.col("opening").isNull()),
+    )
+    opening = F.filter(
+        F.array(part(F.col("window"), 0, F.lit(0).cast("long"), F.col("opening"))),
+        lambda _: (F.col("window") > 0) & F.col("opening").isNotNull(),
+    )
+    parts = F.concat(
+        F.transform("own", lambda t: part(F.col("window"), 2, t["place"], t)),
+        F.transform(recent, lambda t: part(end, 1, t["place"], t)),
+        opening,
+    )
+    return spans.select("conv_id", F.explode(parts).alias("part")).select("conv_id", "part.*")
+
+
 def format_chats(conversations: DataFrame, budget: int = BUDGET, tokens=estimated_tokens) -> DataFrame:
     """One row per window: conv_id, window (ascending), text, n_context, loss spans and tokens.
 
     The first n_context turns of a window are repeated ones. loss holds the start
     (from 0) and length in characters of each assistant text to learn. tokens
-    gives a turn's token count from its formatted text. A window stays within
-    budget unless one turn alone is larger than the room left to it: turns are
-    never cut.
+    gives a turn's token count from its formatted text, or names a column of
+    conversations that holds it (null: 1). A window stays within budget unless one
+    turn alone is larger than the room left to it, or the system turn takes over
+    half of it: turns are never cut.
 
-    Turns are ordered by turn, null last, then role and text. Null texts and
-    roles count as empty, repeated rows are turns of their own, and rows without
-    a conv_id form one conversation. Other columns are ignored.
+    Turns are ordered by turn, null last, then role, then a digest of the turn.
+    Null texts and roles count as empty, repeated rows are turns of their own, and
+    rows without a conv_id form one conversation. Other columns are ignored.
+
+    Windows are chosen from the sizes of turns alone. Texts join them afterwards.
     """
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    formatted = F.concat(F.lit(START), role_mark(role), F.lit("\n"), escaped(text), F.lit(END))
+    size = F.col("`" + tokens.replace("`", "``") + "`") if isinstance(tokens, str) else tokens(formatted)
     turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    head = F.concat(F.lit(START), role_mark(F.col("role")), F.lit("\n"))
-    turns = turns.withColumn("tokens", tokens(F.concat(head, escaped(F.col("text")), F.lit(END))))
-    placed = with_prefix_sums(turns)
-
-    system = placed.where("place = 0 and role = 'system'")
-    history = int(budget * HISTORY)
-    # A span starts with the first turn in its cell of the token axis and may run over by one turn.
-    cell = max(1, int(budget * (1 - HISTORY - SYSTEM)) // 2)
-    placed = placed.withColumn("window", F.floor(F.col("before") / cell))
-    span_end = F.max(F.col("before") + F.col("tokens")).over(Window.partitionBy("conv_id", "window"))
-    placed = placed.withColumn("end", span_end).withColumn("next", F.floor(F.col("end") / cell))
-    # A conversation that ends inside a cell has no later window, and its turns must not come before themselves.
-    again = placed.where(
-        (F.col("next") > F.col("window"))
-        & (F.col("end") - F.col("before") <= history)
-        & ~((F.col("place") == 0) & (F.col("role") == "system"))
+        "conv_id",
+        "turn",
+        role.alias("role"),
+        text.alias("text"),
+        F.greatest(size, F.lit(1)).cast("long").alias("tokens"),
+        F.sha2(F.to_json(F.struct("conv_id", "turn", role.alias("role"), text.alias("text"))), 256).alias("id"),
     )
+    placed = with_prefix_sums(turns.select("conv_id", "turn", "role", "id", "tokens"))
+    parts = window_parts(cut_spans(placed, budget), budget)
+    parts = parts.withColumn("copy", F.when(F.col("kind") == 0, F.pmod(F.hash("window"), F.lit(SPREAD))).otherwise(0))
 
-    own = placed.select("conv_id", "window", F.lit(2).alias("kind"), "before", "place", "role", "text", "tokens")
-    repeated = again.select("conv_id", F.col("next").alias("window"), F.lit(1).alias("kind"), "before", "place", "role", "text", "tokens")
-    later = placed.where("window > 0").select(F.col("conv_id").alias("of_conv"), "window").distinct()
-    opening = system.join(later, F.col("conv_id").eqNullSafe(F.col("of_conv"))).select(
-        "conv_id", "window", F.lit(0).alias("kind"), "before", "place", "role", "text", "tokens"
+    copies = F.when(F.col("role") == "system", F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    texts = turns.select("id", "role", "text", F.explode(copies).alias("copy")).dropDuplicates(["id", "copy"])
+    parts = parts.join(texts, ["id", "copy"]).select(
+        "conv_id",
+        "window",
+        "tokens",
+        F.struct(
+            "kind",
+            "place",
+            F.concat(F.lit(START), role_mark(F.col("role")), F.lit("\n")).alias("head"),
+            escaped(F.col("text")).alias("body"),
+            ((F.col("kind") == 2) & (F.col("role") == "assistant")).alias("learnt"),
+        ).alias("part"),
     )
-    parts = own.unionByName(repeated).unionByName(opening)
-
-    parts = parts.withColumn("head", head).withColumn("body", escaped(F.col("text")))
-    size = F.length("head") + F.length("body") + F.lit(len(END))
-    until = Window.partitionBy("conv_id", "window").orderBy("kind", "place")
-    parts = parts.withColumn("at", F.sum(size).over(until) - F.length("body") - F.lit(len(END)))
-    learnt = (F.col("kind") == 2) & (F.col("role") == "assistant")
-    part = F.struct("kind", "place", F.concat("head", "body", F.lit(END)).alias("formatted"))
-    span = F.struct(F.col("at").alias("start"), F.length("body").cast("long").alias("length"))
     windows = parts.groupBy("conv_id", "window").agg(
-        F.array_join(F.sort_array(F.collect_list(part))["formatted"], "").alias("text"),
-        F.count_if(F.col("kind") < 2).alias("n_context"),
-        F.sort_array(F.collect_list(F.when(learnt, span))).alias("loss"),
-        F.sum("tokens").alias("tokens"),
-        F.count_if(F.col("kind") == 2).alias("n_own"),
+        F.sort_array(F.collect_list("part")).alias("parts"), F.sum("tokens").alias("tokens")
     )
-    # History that no later span follows makes no window.
-    return windows.where("n_own > 0").drop("n_own")
+    return windows.select(
+        "conv_id",
+        "window",
+        F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(END))), "").alias("text"),
+        F.size(F.filter("parts", lambda p: p["kind"] < 2)).alias("n_context"),
+        loss_spans(F.col("parts")).alias("loss"),
+        "tokens",
+    )
+
+
+def loss_spans(parts: Column) -> Column:
+    """Start and length of each text to learn, in a window made of parts in order."""
+    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,length:bigint>>").alias("spans"))
+
+    def add(found: Column, part: Column) -> Column:
+        start = found["at"] + F.length(part["head"])
+        length = F.length(part["body"]).cast("long")
+        span = F.struct(start.alias("start"), length.alias("length"))
+        return F.struct(
+            (start + length + len(END)).alias("at"),
+            F.when(part["learnt"], F.array_append(found["spans"], span)).otherwise(found["spans"]).alias("spans"),
+        )
+
+    return F.aggregate(parts, nothing, add, lambda found: found["spans"])
 
 
 def own_turns(text: Column, n_context: Column) -> Column:

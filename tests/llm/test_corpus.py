@@ -150,7 +150,7 @@ def test_chats_read_back_from_their_windows(spark):
 def test_last_window_holds_each_of_its_turns_once(spark):
     # Made-up turns: a conversation of one window, and one of several that ends inside a cell.
     rows = [(1, i, "assistant" if i % 2 else "user", f"t{i}.") for i in range(3)]
-    rows += [(2, i, "assistant" if i % 2 else "user", f"t{i}." + "word " * 60) for i in range(40)]
+    rows += [(2, i, "assistant" if i % 2 else "user", f"t{i}." + "word " * 60) for i in range(80)]
     windows = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert [r["n_context"] for r in windows if r["conv_id"] == 1] == [0]
     assert sum(r["conv_id"] == 2 and r["n_context"] > 0 for r in windows) > 1
@@ -159,6 +159,27 @@ def test_last_window_holds_each_of_its_turns_once(spark):
         assert len(turns) == len(set(turns))
 
 
+@pytest.mark.parametrize("counted", [False, True])
+def test_windows_keep_their_budget_in_real_tokens(spark, docs, counted):
+    # Made-up turns: sentences in Korean, and passages of the documents in place of English ones.
+    korean = ["오늘은 날씨가 좋아서 공원에서 자전거를 탔습니다. ", "저녁에는 가족과 함께 생일 잔치를 했어요! "]
+    english = " ".join(r[0] for r in docs.where("lang = 'en' and length(text) > 500").orderBy("doc_id").select("text").limit(100).collect())
+    rows = [(1, i, "assistant" if i % 2 else "user", korean[i % 2] * (1 + i % 7)) for i in range(300)]
+    rows += [(2, i, "assistant" if i % 2 else "user", english[i * 500 : i * 500 + 300 + i % 200]) for i in range(len(english) // 500)]
+    encode = tokenizer("byte_bpe_50k.json")[1].encode
+    size = lambda text: len(encode(text, add_special_tokens=False).ids)
+    rows = [(*r, size(f"<|im_start|>{r[2]}\n{r[3]}<|im_end|>\n")) for r in rows]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, `n.tokens` long")
+    windows = chat.format_chats(turns, tokens="n.tokens") if counted else chat.format_chats(turns)
+    sizes = defaultdict(list)
+    for r in windows.orderBy("conv_id", "window").collect():
+        sizes[r["conv_id"]].append(size(r["text"]))
+    assert len(sizes[1]) > 3 and len(sizes[2]) > 3
+    assert max(sizes[1] + sizes[2]) <= chat.BUDGET
+    for conv_id in (1, 2) if counted else (2,):
+        assert np.mean(sizes[conv_id][:-1]) > 0.8 * chat.BUDGET
+
+
 def brute_quality(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
