@@ -478,6 +478,10 @@ STREAM_ACTIVITY_SHOT_COUNTS_SQL = (
     f"SELECT {activity('o')} AS activity, count(*) AS shot_count FROM {FILE_TRIPLES} "
     f"WHERE contains(p, 'hasActivity') AND {activity('o')} IS NOT NULL GROUP BY ALL"
 )
+STREAM_LANDING_HEALTH_SQL = (
+    "SELECT date_trunc('hour', landed_at) AS hour, source, count(*) AS lines, "
+    f"count(*) FILTER (s = 'ERROR' AND p = 'ERROR' AND o = 'ERROR') AS errors FROM {PARSED_LINES} GROUP BY ALL"
+)
 STREAM_DESCRIBE_EVENTS_SQL = DESCRIBE_EVENTS_FROM_FILES_SQL
 DESCRIBE_EVENTS_UPSERT_SQL = DESCRIBE_EVENTS_FROM_FILES_SQL
 

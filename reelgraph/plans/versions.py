@@ -29,13 +29,18 @@ class VersionedTable:
     def _commit(self, version: int) -> str:
         return os.path.join(self.path, "commits", f"v={version}")
 
-    def last_commit(self, before: int | None = None) -> dict | None:
-        """The marker of the highest committed version (below ``before`` if given), or None."""
+    def commits(self) -> DataFrame | None:
+        """The markers of all committed versions, or None before the first."""
         try:
             commits = self.spark.read.json(os.path.join(self.path, "commits"))
         except AnalysisException:
             return None
-        if "v" not in commits.columns:
+        return commits if "v" in commits.columns else None
+
+    def last_commit(self, before: int | None = None) -> dict | None:
+        """The marker of the highest committed version (below ``before`` if given), or None."""
+        commits = self.commits()
+        if commits is None:
             return None
         if before is not None:
             commits = commits.filter(F.col("v") < before)

@@ -47,7 +47,7 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _start(writer, checkpoint_dir: str, once: bool) -> StreamingQuery:
+def start(writer, checkpoint_dir: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if once:
         return _finish(writer.trigger(availableNow=True).start())
@@ -71,7 +71,7 @@ def stream_ingest_lines(
     """
     parsed = lines.parse_landed_lines(landed_lines(spark, landing_dir, max_files_per_trigger))
     writer = parsed.select(*TRIPLE_COLUMNS).writeStream.format("parquet").option("path", table_dir)
-    return _start(writer, checkpoint_dir, once)
+    return start(writer, checkpoint_dir, once)
 
 
 def _snapshot_sink(table: VersionedTable):
@@ -105,7 +105,7 @@ def stream_event_object_frequencies(
     counts = event_object_counts_stream(landed_lines(spark, landing_dir, max_files_per_trigger), ranges)
     table = VersionedTable(spark, out_dir, FREQ_SCHEMA)
     writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(table))
-    return _start(writer, checkpoint_dir, once)
+    return start(writer, checkpoint_dir, once)
 
 
 def stream_activity_shot_counts(
@@ -121,7 +121,7 @@ def stream_activity_shot_counts(
     counts = profile.activities(parsed).groupBy("activity").agg(F.count(F.lit(1)).alias("shot_count"))
     table = VersionedTable(spark, out_dir, ACTIVITY_SCHEMA)
     writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(table))
-    return _start(writer, checkpoint_dir, once)
+    return start(writer, checkpoint_dir, once)
 
 
 class EventAxiomStream:
@@ -157,4 +157,4 @@ def stream_describe_events(
     counts = event_object_counts_stream(landed_lines(spark, landing_dir, max_files_per_trigger), ranges)
     sink = EventAxiomStream(spark, out_dir)
     writer = counts.writeStream.outputMode("complete").foreachBatch(sink.write_batch)
-    return _start(writer, checkpoint_dir, once)
+    return start(writer, checkpoint_dir, once)
