@@ -28,6 +28,8 @@ RADIUS = 4
 SHARED_BLOCKS = 2
 # Larger buckets are split, and each pair of parts is compared in a task of its own.
 MAX_BUCKET = 16_384
+# Tasks over which the documents of one fingerprint, and the fingerprints of one group, may be spread.
+PARTS = 1024
 
 
 def fingerprint_of(text: str, size: int = SHINGLE_WORDS) -> int:
@@ -195,6 +197,11 @@ def close_pairs(prints: DataFrame, radius: int = RADIUS, shared: int = SHARED_BL
     return met.where("mask < 0").select("a", "b").unionByName(rest).distinct()
 
 
+def part_of(column: str) -> Column:
+    """One of PARTS parts, the same for equal values."""
+    return F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")
+
+
 def near_duplicates(docs: DataFrame, radius: int = RADIUS, size: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document.
 
@@ -204,12 +211,18 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS, size: int = SHINGLE_W
     other row has one. Repeated rows stay repeated.
     """
     prints = saved(docs.select("doc_id", fingerprint(F.col("text"), size).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    prints = prints.withColumn("part", part_of("doc_id"))
+    # The parts that occur are kept beside each value, so that rows of a frequent one needn't meet in one task.
+    by_part = prints.groupBy("fingerprint", "part").agg(F.min("doc_id").alias("first"))
+    distinct = by_part.groupBy("fingerprint").agg(F.min("first").alias("first"), F.collect_set("part").alias("parts"))
     roots = components(close_pairs(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    placed = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = placed.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    placed = distinct.join(roots, "fingerprint", "left").select(
+        "fingerprint", "first", "parts", F.coalesce("root", "fingerprint").alias("root"), part_of("fingerprint").alias("root_part")
+    )
+    smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"), F.collect_set("root_part").alias("root_parts"))
+    smallest = smallest.select("root", "component_id", F.explode("root_parts").alias("root_part"))
+    named = placed.join(smallest, ["root", "root_part"]).select("fingerprint", "component_id", F.explode("parts").alias("part"))
+    return prints.join(named, ["fingerprint", "part"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
