@@ -162,7 +162,10 @@ def mix_report(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS) -> DataFrame:
-    """The mixed documents with their columns unchanged, shard by shard and shuffled in each; copies are rows."""
+    """The mixed documents with their columns unchanged, shard by shard and shuffled in each; copies are rows.
+
+    A shard takes as many tasks as its rows need: each holds a range of its shuffled order.
+    """
     rows = drawn(docs, docs.columns, weights, shards).select("doc", "place", F.inline("copies"))
-    order = F.xxhash64("place", "copy")
-    return rows.repartition(shards, "shard").sortWithinPartitions("shard", order).select("doc.*")
+    order = ["shard", F.xxhash64("place", "copy")]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")
