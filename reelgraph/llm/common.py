@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelgraph.session import fresh_dir
 
 BLANKS = " \t\n\x0b\f\r"
+# Tasks over which the rows of one frequent key may be spread.
+PARTS = 1024
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -42,3 +44,8 @@ def words(text: Column) -> Column:
 def let(value: Column, use) -> Column:
     """use(value), with value computed once however often use refers to it."""
     return F.transform(F.array(value), use)[0]
+
+
+def part_of(column: str) -> Column:
+    """One of PARTS parts, the same for equal values."""
+    return F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.common import saved
+from reelgraph.llm.common import part_of, saved
 
 
 def _attach(links: DataFrame) -> DataFrame:
     """Link each node and its neighbours to the smallest of them: links are (a, b) with b the candidate."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("low"))
-    return links.join(smallest, "a")
+    links = links.withColumn("part", part_of("b"))
+    # A node with very many links meets its minimum part by part, in many tasks.
+    smallest = links.groupBy("a").agg(F.min("b").alias("low"), F.collect_set("part").alias("parts"))
+    return links.join(smallest.select("a", "low", F.explode("parts").alias("part")), ["a", "part"]).drop("part")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgraph.llm.common import named, saved
+from reelgraph.llm.common import named, part_of, saved
 from reelgraph.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -28,8 +28,6 @@ RADIUS = 4
 SHARED_BLOCKS = 2
 # Larger buckets are split, and each pair of parts is compared in a task of its own.
 MAX_BUCKET = 16_384
-# Tasks over which the documents of one fingerprint, and the fingerprints of one group, may be spread.
-PARTS = 1024
 
 
 def fingerprint_of(text: str, size: int = SHINGLE_WORDS) -> int:
@@ -197,11 +195,6 @@ def close_pairs(prints: DataFrame, radius: int = RADIUS, shared: int = SHARED_BL
     return met.where("mask < 0").select("a", "b").unionByName(rest).distinct()
 
 
-def part_of(column: str) -> Column:
-    """One of PARTS parts, the same for equal values."""
-    return F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int")
-
-
 def near_duplicates(docs: DataFrame, radius: int = RADIUS, size: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every document.
 
