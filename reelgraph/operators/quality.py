@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions import terms
 from reelgraph.operators.filters import is_object_predicate, is_perceived
+from reelgraph.operators.shared import task_count
 from reelgraph.sources.lines import ERROR
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
@@ -47,8 +48,11 @@ def unresolved_terms(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFra
 
     Only objects need a class. Each row tells something about the term it
     refers to, or about the term that it labels or types. Both kinds are counted
-    by term in one aggregation, so the store is read once and never joined.
+    by term in one aggregation, so the store is read once and never joined. The
+    rows are dealt by term first: each task then counts a bounded share of them.
     """
+    tasks = task_count(triples)
+    order = (F.desc("mentions"), F.asc("term"))
     is_object = is_object_predicate(vocab)
     refers = is_object | F.col("p").contains(vocab.what_behavior)
     labels, types = F.col("p").contains(vocab.rdfs_label), F.col("p").contains(vocab.rdf_type)
@@ -64,6 +68,7 @@ def unresolved_terms(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFra
     by_term = (
         triples.filter(refers | labels | types)
         .select(F.inline(F.array_compact(facts)))
+        .repartition(tasks, "term")
         .groupBy("term")
         .agg(F.sum("mentions").alias("mentions"), *[F.bool_or(c).alias(c) for c in ("is_object", "labelled", "typed")])
     )
@@ -71,7 +76,8 @@ def unresolved_terms(triples: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFra
         by_term.filter(F.col("mentions") > 0)
         .select("term", "mentions", (~F.col("labelled")).alias("no_label"), (F.col("is_object") & ~F.col("typed")).alias("no_class"))
         .filter(F.col("no_label") | F.col("no_class"))
-        .orderBy(F.desc("mentions"), "term")
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
     )
 
 

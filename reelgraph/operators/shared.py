@@ -1,4 +1,4 @@
-"""Building blocks of several operators: shared count tables and distributed numbering.
+"""Building blocks of several operators: shared count tables, tasks of bounded size and distributed numbering.
 
 One count table serves both sides of a self-join, so the input is read once.
 
@@ -23,6 +23,19 @@ def side(own: str, other: str) -> Column:
     return (F.col(own) > 0) & (F.col(other) >= 0)
 
 
+# Spark cuts files into parts of limited size, so the number of parts grows with the input.
+TASKS_PER_PART = 8
+
+
+def task_count(*inputs: DataFrame) -> int:
+    """How many tasks should share an aggregation or sort of all rows of these inputs.
+
+    With spark.sql.shuffle.partitions, a fixed number, each task's tables in memory
+    would grow with the input. Stored tables are only planned for this, not read.
+    """
+    return TASKS_PER_PART * sum(rows.rdd.getNumPartitions() for rows in inputs)
+
+
 def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """rows with a column of this name that numbers them from 0 without gaps in ascending order.
 

@@ -2,12 +2,14 @@
 
 import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from fixtures import TINY_VOCAB as V
 from reelgraph.operators import activities, closure, events, features, mining, profile
+from reelgraph.operators.shared import task_count
 from reelgraph.plans import landing_jobs, store_jobs, upsert
 from reelgraph.sources import tables
 from reelgraph.sources.lines import parse_landed_lines
@@ -136,3 +138,21 @@ def test_job_reads_the_stored_graph_once(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(store_jobs.tables, "media_triples", lambda *_: counted)
     assert getattr(store_jobs, name)(spark, tables_dir).collect()
     assert seen.value == graph.count()
+
+
+@pytest.fixture
+def parts(spark, monkeypatch):
+    """A made-up stored graph that is read in five parts."""
+    shot, cup = (F.format_string(f"<http://e.org/v#Video1_{name}%d>", "id") for name in ("Shot", "cup"))
+    rows = spark.range(0, 50, 1, 5).select(shot.alias("s"), F.lit(SEES).alias("p"), cup.alias("o"))
+    monkeypatch.setattr(store_jobs.tables, "media_triples", lambda *_: rows)
+    monkeypatch.setattr(store_jobs.tables, "event_ranges", lambda *_: spark.createDataFrame([("Golf", 1, 100)], "event string, lo long, hi long"))
+    monkeypatch.setattr(store_jobs.tables, "class_columns", lambda *_: spark.createDataFrame([(0, "Cup")], "pos int, name string"))
+    return rows
+
+
+@pytest.mark.parametrize("name", ["unresolved_terms"])
+def test_counts_get_more_tasks_with_more_input(spark, parts, name):
+    plan = getattr(store_jobs, name)(spark, "")._jdf.queryExecution().executedPlan().toString()
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\((?:entity|term|shot)#\d+, (\d+)\)", plan)}
+    assert tasks == {task_count(parts)} and min(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
