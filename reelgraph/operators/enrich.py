@@ -3,7 +3,8 @@
 Lookup relations (entity -> label, entity -> class) grow with the data, so
 they are joined with ordinary shuffle joins, never collected. Both sides are
 counted per join key first; a repeated lookup row multiplies the count
-instead of duplicating rows.
+instead of duplicating rows. Rows are dealt by that key to as many tasks as the
+input needs, and the join keeps this layout.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from reelgraph.operators.filters import (
     perceived_weight,
     type_triples,
 )
-from reelgraph.operators.shared import side
+from reelgraph.operators.shared import side, task_count
 from reelgraph.session import shared_dir
 from reelgraph.vocabulary import DEFAULT, Vocabulary
 
@@ -46,8 +47,10 @@ def _entity_counts(rows: DataFrame, refs: tuple[Column, Column, Column], lookups
         rows.filter(ref_cond | lookups)
         .select(F.explode(entries).alias("e"))
         .filter(F.col("e").isNotNull())
-        .groupBy(F.col("e.entity").alias("entity"), F.col("e.other").alias("other"))
-        .agg(F.sum("e.n").alias("n"), F.sum("e.k").alias("k"))
+        .select("e.*")
+        .repartition(task_count(rows), "entity")
+        .groupBy("entity", "other")
+        .agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     )
 
 
@@ -96,12 +99,13 @@ def event_label_counts(triples: DataFrame, ranges: DataFrame, vocab: Vocabulary
     The counts are kept, and only they meet the event catalogue.
     """
     shared_dir(triples.sparkSession)
+    tasks = task_count(triples)
     counted = _entity_counts(
         triples, (is_object_predicate(vocab), terms.video_id("s", vocab), F.lit(1)), F.col("p").contains(vocab.rdfs_label)
     ).checkpoint()
     refs = tag_events(counted.filter("n > 0").select("entity", "n", F.col("other").cast("int").alias("video_id")), ranges)
-    refs = refs.groupBy("event", "entity").agg(F.sum("n").alias("n"))
-    labels = counted.filter("k > 0").select("entity", F.col("other").alias("label"), "k")
+    refs = refs.repartition(tasks, "entity").groupBy("event", "entity").agg(F.sum("n").alias("n"))
+    labels = counted.filter("k > 0").select("entity", F.col("other").alias("label"), "k").repartition(tasks, "entity")
     return refs.join(labels, "entity").groupBy("event", "label").agg(F.sum(F.col("n") * F.col("k")).alias("count"))
 
 
