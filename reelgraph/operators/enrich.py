@@ -115,6 +115,7 @@ def shot_class_counts(perceived_from: DataFrame, types_from: DataFrame, vocab: V
     Same-named classes from two namespaces stay two entries; entries are
     sorted by name, then count.
     """
+    tasks = task_count(perceived_from) if perceived_from is types_from else task_count(perceived_from, types_from)
     if perceived_from is types_from:
         # One input for both sides: count it once (see reelgraph.operators.shared).
         counted = _entity_counts(
@@ -127,22 +128,28 @@ def shot_class_counts(perceived_from: DataFrame, types_from: DataFrame, vocab: V
     else:
         refs = (
             perceived_from.filter(is_perceived(vocab))
-            .groupBy(F.col("o").alias("entity"), "s")
-            .agg(F.sum(perceived_weight(vocab)).alias("n"))
+            .select(F.col("o").alias("entity"), "s", perceived_weight(vocab).alias("n"))
+            .repartition(tasks, "entity")
+            .groupBy("entity", "s")
+            .agg(F.sum("n").alias("n"))
         )
         classes = (
             type_triples(types_from, vocab)
-            .groupBy(F.col("s").alias("entity"), F.col("o").alias("class_term"))
+            .select(F.col("s").alias("entity"), F.col("o").alias("class_term"))
+            .repartition(tasks, "entity")
+            .groupBy("entity", "class_term")
             .agg(F.count(F.lit(1)).alias("k"))
         )
-    per_class = refs.join(classes, "entity").groupBy("s", "class_term").agg(
-        F.sum(F.col("n") * F.col("k")).alias("count")
+    # Dealt by shot once, for the counts per raw subject and for the histograms.
+    per_class = (
+        refs.join(classes, "entity")
+        .select(terms.local_name("s", vocab).alias("shot"), "s", "class_term", (F.col("n") * F.col("k")).alias("count"))
+        .filter(F.col("shot").isNotNull())
+        .repartition(tasks, "shot")
+        .groupBy("shot", "s", "class_term")
+        .agg(F.sum("count").alias("count"))
     )
-    named = per_class.select(
-        terms.local_name("s", vocab).alias("shot"),
-        terms.local_name("class_term", vocab).alias("name"),
-        "count",
-    ).filter(F.col("shot").isNotNull() & F.col("name").isNotNull())
+    named = per_class.select("shot", terms.local_name("class_term", vocab).alias("name"), "count").filter(F.col("name").isNotNull())
     return named.groupBy("shot").agg(F.sort_array(F.collect_list(F.struct("name", "count"))).alias("counts"))
 
 
