@@ -75,15 +75,22 @@ def label_counts(
             (is_object_predicate(vocab), F.lit(None), F.lit(1)),
             F.col("p").contains(vocab.rdfs_label),
         )
-        refs = counted.filter(side("n", "k")).groupBy("entity").agg(F.sum("n").alias("n"))
+        refs = counted.filter(side("n", "k")).select("entity", "n")
         labels = counted.filter(side("k", "n")).select("entity", F.col("other").alias("label"), "k")
     else:
-        refs = object_triples(objects_from, vocab).groupBy(*by, F.col("o").alias("entity")).agg(
-            F.count(F.lit(1)).alias("n")
+        tasks = task_count(objects_from, labels_from)
+        refs = (
+            object_triples(objects_from, vocab)
+            .select(*by, F.col("o").alias("entity"))
+            .repartition(tasks, "entity")
+            .groupBy(*by, "entity")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
         labels = (
             label_triples(labels_from, vocab)
-            .groupBy(F.col("s").alias("entity"), F.col("o").alias("label"))
+            .select(F.col("s").alias("entity"), F.col("o").alias("label"))
+            .repartition(tasks, "entity")
+            .groupBy("entity", "label")
             .agg(F.count(F.lit(1)).alias("k"))
         )
     out = refs.join(labels, "entity").groupBy(*by, "label").agg(F.sum(F.col("n") * F.col("k")).alias("count"))

@@ -151,7 +151,7 @@ def parts(spark, monkeypatch):
     return rows
 
 
-@pytest.mark.parametrize("name", ["unresolved_terms", "event_label_counts", "shot_class_count_matrix", "shot_class_counts"])
+@pytest.mark.parametrize("name", ["unresolved_terms", "event_label_counts", "shot_class_count_matrix", "shot_class_counts", "label_counts"])
 def test_counts_get_more_tasks_with_more_input(spark, parts, name):
     plan = getattr(store_jobs, name)(spark, "")._jdf.queryExecution().executedPlan().toString()
     tasks = {int(n) for n in re.findall(r"hashpartitioning\((?:entity|term|shot)#\d+, (\d+)\)", plan)}
