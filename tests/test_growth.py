@@ -156,3 +156,9 @@ def test_counts_get_more_tasks_with_more_input(spark, parts, name):
     plan = getattr(store_jobs, name)(spark, "")._jdf.queryExecution().executedPlan().toString()
     tasks = {int(n) for n in re.findall(r"hashpartitioning\((?:entity|term|shot)#\d+, (\d+)\)", plan)}
     assert tasks == {task_count(parts)} and min(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_export_sorts_in_more_tasks_with_more_input(spark, parts, tmp_path):
+    kept = store_jobs.export_event_owl(spark, "", str(tmp_path / "owl"))
+    # The predicate is none of the ontology, so there are no property assertions.
+    assert kept.count() == 100 and kept.rdd.getNumPartitions() >= 2 * task_count(parts)
