@@ -7,6 +7,9 @@ import pytest
 from compare import diff, duck, duck_rows, spark_rows
 from reelgraph.plans import landing_jobs, store_jobs
 from reelgraph.plans.reference_sql import reference_sql
+from reelgraph.session import fresh_dir
+from reelgraph.sources import tables
+from reelgraph.streaming import health
 
 SQL = reference_sql()
 # Jobs whose input is staged elsewhere (streams and repeated runs) are tested with their staging.
@@ -14,6 +17,18 @@ JOBS = {name: getattr(store_jobs, name, None) or getattr(landing_jobs, name, Non
 JOBS = {k: v for k, v in JOBS.items() if v is not None}
 
 
+def landing_health(spark, tables_dir):
+    """The stream over all lines, landed at once."""
+    work = fresh_dir(spark, "landing-health")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    tables.annotation_lines(spark, tables_dir).write.parquet(landing)
+    health.stream_landing_health(spark, landing, out, os.path.join(work, "checkpoint"))
+    return health.LandingHealth(spark, out).result()
+
+
+JOBS["stream_landing_health"] = landing_health
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables_dir(request, data_root):
     return os.path.join(data_root, request.param)
