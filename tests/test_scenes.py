@@ -93,6 +93,23 @@ def test_similar_shots_equal_all_pairs(spark, object_graph, percent):
     assert similar.similar_shots(triples.limit(0)).count() == 0
 
 
+def test_only_sets_that_can_be_similar_are_compared(spark):
+    # All sets of five and of six out of eight objects. Two of one size share too little; five of six are enough.
+    sets = [*combinations(range(8), 5), *combinations(range(8), 6)]
+    rows = spark.createDataFrame([(i, len(some), o, 1) for i, some in enumerate(sets) for o in some], "set long, size long, item long, sets long")
+    compared = {(r.a, r.b) for r in similar.pairs_to_compare(rows).collect()}
+    alike = {(a, b) for a, b in combinations(range(len(sets)), 2) if 5 * len({*sets[a]} & {*sets[b]}) >= 4 * len({*sets[a]} | {*sets[b]})}
+    assert len(alike) == 28 * 6 and compared >= alike
+    assert all(len(sets[a]) == 5 and len(sets[b]) == 6 for a, b in compared)
+
+
+def test_missing_objects_count_but_are_never_shared(spark):
+    rows = [(s, "hasVisual", o) for s, some in (("a", "12345"), ("b", "12345"), ("c", "1234"), ("d", "1234")) for o in some]
+    rows += [("b", "hasVisual", None), ("d", "hasVisual", None), (None, "hasVisual", "1")]
+    found = similar.similar_shots(spark.createDataFrame(rows, "s string, p string, o string"))
+    assert sorted((r.shot, r.other_shot, r.shared_objects) for r in found.collect()) == [("a", "b", 5), ("a", "c", 4), ("c", "d", 4)]
+
+
 def test_stored_graph_has_the_same_similar_shots(spark, data_root):
     triples = tables.media_triples(spark, os.path.join(data_root, "sf0.001"))
     rows = triples.filter("p like '%hasVisual%' or p like '%hasAural%'").collect()
