@@ -44,8 +44,9 @@ def tag_events(
     tagged = with_video_id(triples, vocab)
     r = ranges.select(F.col("event"), F.col("lo").alias("__lo"), F.col("hi").alias("__hi"))
     if catalogue_fits_broadcast(ranges, min(MAX_LOOP_ROWS, max_broadcast_rows)):
-        joined = tagged.join(F.broadcast(r), F.col("video_id").between(F.col("__lo"), F.col("__hi")))
-        return joined.drop("__lo", "__hi")
+        # Spark would put a null test below a plain comparison and extract every id again for it; here null is simply false.
+        inside = F.coalesce(F.col("video_id").between(F.col("__lo"), F.col("__hi")), F.lit(False))
+        return tagged.join(F.broadcast(r), inside).drop("__lo", "__hi")
     return _bucketed_range_join(tagged, r, catalogue_fits_broadcast(ranges, max_broadcast_rows))
 
 

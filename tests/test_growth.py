@@ -55,6 +55,16 @@ def test_blank_subjects_count_as_perceived(spark):
     assert [tuple(r) for r in freqs.collect()] == [("Golf", "cup", 2)]
 
 
+def test_tagging_extracts_each_id_once(spark, tmp_path):
+    subjects = ["<http://e.org/v#Video5_Shot1>", "<http://e.org/v#Video500_Shot1>", "<no id>", "<n99999999999>", None]
+    graph(spark, [(s, SEES, "x") for s in subjects]).write.parquet(str(tmp_path / "g"))
+    ranges = spark.createDataFrame([("Golf", 1, 100), ("Early", 0, 5), ("Open", None, 9)], "event string, lo long, hi long")
+    found = events.tag_events(spark.read.parquet(str(tmp_path / "g")), ranges)
+    assert sorted((r.event, r.video_id) for r in found.collect()) == [("Early", 5), ("Golf", 5)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("regexp_extract") == 1
+
+
 def landed(spark, rows):
     return spark.createDataFrame(
         [(i, "f.nt", i, f"<http://e.org/v#Video{v}_Shot1> {SEES} <http://e.org/v#Video{v}_{o}1> .", datetime.datetime(2026, 3, d, h)) for i, v, o, d, h in rows],
