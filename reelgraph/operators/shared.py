@@ -12,7 +12,10 @@ so Spark computes the table once and reuses its shuffle for the second side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgraph.session import shared_dir
@@ -36,6 +39,22 @@ def task_count(*inputs: DataFrame) -> int:
     return TASKS_PER_PART * sum(rows.rdd.getNumPartitions() for rows in inputs)
 
 
+@contextmanager
+def shuffle_tasks(spark: SparkSession, least: int) -> Iterator[None]:
+    """Shuffles of queries that start inside are dealt to this many tasks or more; Spark may still merge small ones.
+
+    Unlike after a repartition by key, equal rows are combined before they are
+    shuffled, so a key that comes very often doesn't fill one task.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(least, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """rows with a column of this name that numbers them from 0 without gaps in ascending order.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import activities, events, filters, mining, profile
+from reelgraph.operators.shared import shuffle_tasks
 from reelgraph.plans.outputs import materialize, output_dir
 from reelgraph.sources import lines, sinks, tables
 
@@ -174,5 +175,7 @@ def refresh_triple_store(spark: SparkSession, tables_dir: str, out_dir: str | No
     stored = tables.media_triples(spark, tables_dir).withColumn("is_new", F.lit(False))
     arrived = lines.parse_landed_lines(landed).select("s", "p", "o", F.lit(True).alias("is_new"))
     statements = stored.unionByName(arrived).filter(~((F.col("s") == lines.ERROR) & (F.col("p") == lines.ERROR) & (F.col("o") == lines.ERROR)))
-    sinks.write_table(statements.groupBy("s", "p", "o").agg(F.bool_and("is_new").alias("is_new")), os.path.join(out, "triples"))
+    # A task holds all statements that it merges, so the tasks grow in number with the parts in which the input is read.
+    with shuffle_tasks(spark, 2 * statements.rdd.getNumPartitions()):
+        sinks.write_table(statements.groupBy("s", "p", "o").agg(F.bool_and("is_new").alias("is_new")), os.path.join(out, "triples"))
     return spark.read.parquet(os.path.join(out, "triples"))

@@ -172,3 +172,24 @@ def test_export_sorts_in_more_tasks_with_more_input(spark, parts, tmp_path):
     kept = store_jobs.export_event_owl(spark, "", str(tmp_path / "owl"))
     # The predicate is none of the ontology, so there are no property assertions.
     assert kept.count() == 100 and kept.rdd.getNumPartitions() >= 2 * task_count(parts)
+
+
+def test_refresh_merges_in_more_tasks_with_more_input(spark, parts, tmp_path, monkeypatch):
+    stored = parts.union(parts).union(parts)
+    monkeypatch.setattr(landing_jobs.tables, "media_triples", lambda *_: stored)
+    monkeypatch.setattr(landing_jobs.tables, "annotation_lines", lambda *_: landed(spark, [(1, 1, "cup", 2, 1), (2, 2, "cup", 2, 1)]))
+    write, plans = landing_jobs.sinks.write_table, []
+
+    def planned(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path)
+
+    monkeypatch.setattr(landing_jobs.sinks, "write_table", planned)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = landing_jobs.refresh_triple_store(spark, "", str(tmp_path / "store"))
+    assert found.count() == 51 and found.filter("is_new").count() == 1
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(s#\d+, p#\d+, o#\d+, (\d+)\)", plans[-1])]
+    assert tasks and min(tasks) >= 2 * stored.rdd.getNumPartitions() > int(before)
+    # Statements are still combined before the shuffle, and the session keeps its setting.
+    assert "partial_" in plans[-1]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
